@@ -89,6 +89,27 @@ def _decode_schema() -> str:
 _EXPECTED = {"int": "a 32-bit JSON integer", "double": "a finite JSON number", "string": "a JSON string"}
 
 
+def _typed_message_fields(messages: DataFrame, value: str, keep: list[str]) -> DataFrame:
+    """``keep``, ``payload`` and the 41 strictly typed fields (null where a field fails)."""
+    df = messages.select(*keep, utf8_text(F.col(value)).alias("payload"))
+    parsed = F.from_json(F.col("payload"), _decode_schema())
+    # inline() emits the struct's fields as columns from a single parse; reading
+    # fields off the struct directly would let the optimizer split it into one
+    # JSON parse per field.
+    df = df.select(*keep, "payload", F.inline_outer(F.array(parsed)))
+    typed = []
+    for name, typ in RECORD_FIELDS:
+        v = F.col(name)
+        if typ == "int":
+            typed.append(v.alias(name))
+        elif typ == "double":
+            typed.append(F.when(is_finite(v), v).alias(name))
+        else:
+            typed.append(F.when(F.schema_of_variant(v) == F.lit("STRING"),
+                                F.try_variant_get(v, "$", "string")).alias(name))
+    return df.select(*keep, "payload", *typed)
+
+
 def decode_messages(messages: DataFrame, value: str = "value",
                     keep: list[str] | None = None) -> DataFrame:
     """Decode JSON message values into typed records, strictly.
@@ -102,20 +123,7 @@ def decode_messages(messages: DataFrame, value: str = "value",
     when invalid), ``payload`` (the text) and ``reason`` (null when valid).
     """
     keep = [c for c in messages.columns if c != value] if keep is None else keep
-    df = messages.select(*keep, utf8_text(F.col(value)).alias("payload"))
-    parsed = F.from_json(F.col("payload"), _decode_schema())
-    df = df.withColumn("__rec", parsed)
-    typed = []
-    for name, typ in RECORD_FIELDS:
-        v = F.col(f"__rec.{name}")
-        if typ == "int":
-            typed.append(v.alias(name))
-        elif typ == "double":
-            typed.append(F.when(is_finite(v), v).alias(name))
-        else:
-            typed.append(F.when(F.schema_of_variant(v) == F.lit("STRING"),
-                                F.try_variant_get(v, "$", "string")).alias(name))
-    df = df.select(*keep, "payload", *typed)
+    df = _typed_message_fields(messages, value, keep)
     checks = [(F.col("payload").isNull(), "value is null"),
               (F.trim(F.col("payload")) == F.lit(""), "empty value")]
     checks += [(F.col(n).isNull(), f"field {n} is missing, null or not {_EXPECTED[t]}")
@@ -126,6 +134,21 @@ def decode_messages(messages: DataFrame, value: str = "value",
                      "payload", "reason")
 
 
+def valid_records(messages: DataFrame, value: str = "value",
+                  keep: list[str] | None = None) -> DataFrame:
+    """Only the valid messages, decoded: ``keep`` columns and the 41 fields.
+
+    Same rule as :func:`decode_messages`, with a lean plan for scoring paths.
+    """
+    keep = [c for c in messages.columns if c != value] if keep is None else keep
+    df = _typed_message_fields(messages, value, keep)
+    ok = None
+    for n in RECORD_COLUMNS:
+        e = F.col(n).isNotNull()
+        ok = e if ok is None else ok & e
+    return df.where(ok).select(*keep, *RECORD_COLUMNS)
+
+
 def flatten_record(df: DataFrame, struct_col: str) -> DataFrame:
     """Expand a decoded record struct into its columns."""
     others = [c for c in df.columns if c != struct_col]

@@ -34,6 +34,14 @@ def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
     return I.decode_messages(msgs, keep=["partition", "offset", "msg_key", "timestamp"])
 
 
+def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid topic messages decoded into records (partition, offset, key, time, 41 fields)."""
+    msgs = Tables(spark, folder).topic_messages
+    msgs = msgs.select("partition", "offset", "timestamp",
+                       I.payload_text(F.col("key")).alias("msg_key"), "value")
+    return I.valid_records(msgs, keep=["partition", "offset", "msg_key", "timestamp"])
+
+
 def decode_topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic message decoded into the 41 typed fields, with a validity flag."""
     return decoded_messages(spark, folder).select(

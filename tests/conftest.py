@@ -17,7 +17,7 @@ def spark():
     session = build_session(
         master="local[4]", app_name="netwatch-tests",
         conf={"spark.sql.shuffle.partitions": "4",
-              "spark.driver.memory": "4g"})
+              "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="netwatch-tests-")
