@@ -37,18 +37,7 @@ def parse_log_lines(lines: DataFrame, value: str = "value", keep: list[str] | No
     ``error`` -- null when accepted; otherwise all 41 fields are null.
     """
     keep = [c for c in lines.columns if c != value] if keep is None else keep
-    toks = "__tokens"
-    df = lines.select(*keep, F.split(F.col(value), ",", -1).alias(toks))
-    typed = []
-    for i, (name, typ) in enumerate(RECORD_FIELDS):
-        tok = F.get(F.col(toks), i)
-        if typ == "int":
-            typed.append(parse_int_token(tok).alias(name))
-        elif typ == "double":
-            typed.append(parse_rate_token(tok).alias(name))
-        else:
-            typed.append(tok.alias(name))
-    df = df.select(*keep, F.size(F.col(toks)).alias("__n"), *typed)
+    df = typed_tokens(lines, value, keep)
     checks = [(F.col("__n") < N_FIELDS,
                F.format_string("expected at least %d comma-separated fields, found %d",
                                F.lit(N_FIELDS), F.col("__n")))]
@@ -62,6 +51,34 @@ def parse_log_lines(lines: DataFrame, value: str = "value", keep: list[str] | No
     return df.select(*keep, *[F.when(ok, F.col(n)).alias(n) for n in RECORD_COLUMNS], "error")
 
 
+def typed_tokens(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns, ``__n`` (token count) and the 41 typed tokens (null where one fails)."""
+    keep = [c for c in lines.columns if c != value] if keep is None else keep
+    toks = "__tokens"
+    df = lines.select(*keep, F.split(F.col(value), ",", -1).alias(toks))
+    typed = []
+    for i, (name, typ) in enumerate(RECORD_FIELDS):
+        tok = F.get(F.col(toks), i)
+        if typ == "int":
+            typed.append(parse_int_token(tok).alias(name))
+        elif typ == "double":
+            typed.append(parse_rate_token(tok).alias(name))
+        else:
+            typed.append(tok.alias(name))
+    return df.select(*keep, F.size(F.col(toks)).alias("__n"), *typed)
+
+
+def accepted_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Only the lines :func:`parse_log_lines` accepts, typed (a lean plan for scoring and publishing)."""
+    keep = [c for c in lines.columns if c != value] if keep is None else keep
+    df = typed_tokens(lines, value, keep)
+    ok = F.col("__n") >= F.lit(N_FIELDS)
+    for n, t in RECORD_FIELDS:
+        if t != "string":
+            ok = ok & F.col(n).isNotNull()
+    return df.where(ok).select(*keep, *RECORD_COLUMNS)
+
+
 def split_valid(parsed: DataFrame, error: str = "error") -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) halves of a parsed DataFrame by its error column."""
     return parsed.where(F.col(error).isNull()), parsed.where(F.col(error).isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from netwatch.functions.taxonomy import NORMAL_CATEGORY, with_category
 from netwatch.operators import classify as C
 from netwatch.operators import features as FE
-from netwatch.operators.ingest import parse_log_lines
+from netwatch.operators.ingest import accepted_lines
 from netwatch.operators.report import percent_of, report_categories
 from netwatch.operators.splits import assign_split
 from netwatch.operators.validate import complete
@@ -105,8 +105,7 @@ def classifier_confusion_matrix(spark: SparkSession, folder: str, algorithm: str
 
 
 def accepted_log_records(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_log_lines(Tables(spark, folder).log_lines.select("file_name", "line_no", "value"))
-    return parsed.where(F.col("error").isNull()).drop("error")
+    return accepted_lines(Tables(spark, folder).log_lines.select("file_name", "line_no", "value"))
 
 
 def score_log_lines_batch(spark: SparkSession, folder: str) -> DataFrame:

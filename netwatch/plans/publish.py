@@ -23,10 +23,7 @@ def publish_lines(lines: DataFrame, messages_path: str, quarantine_path: str,
     but only the attempt that commits leaves output, so every key is unique.
     """
     keys = list(keys)
-    parsed = I.parse_log_lines(lines.withColumn("__raw", F.col("value")), keep=keys + ["__raw"])
-    messages = (parsed.where(F.col("error").isNull())
-                .select(*keys, I.message_key().alias("msg_key"), I.encode_record().alias("msg_value")))
+    messages = I.accepted_lines(lines, keep=keys).select(
+        *keys, I.message_key().alias("msg_key"), I.encode_record().alias("msg_value"))
     messages.write.mode("overwrite").parquet(messages_path)
-    (parsed.where(F.col("error").isNotNull())
-     .select(*keys, F.col("__raw").alias("value"), F.col("error").alias("reason"))
-     .write.mode("overwrite").parquet(quarantine_path))
+    I.quarantine_log_lines(lines.select(*keys, "value")).write.mode("overwrite").parquet(quarantine_path)

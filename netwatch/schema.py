@@ -56,6 +56,7 @@ RECORD_FIELDS: list[tuple[str, str]] = [
 ]
 
 LABEL_FIELDS: list[tuple[str, str]] = [("attack", "string"), ("last_flag", "string")]
+LABELLED_FIELDS: list[tuple[str, str]] = RECORD_FIELDS + LABEL_FIELDS
 
 RECORD_COLUMNS: list[str] = [name for name, _ in RECORD_FIELDS]
 LABELLED_COLUMNS: list[str] = RECORD_COLUMNS + [name for name, _ in LABEL_FIELDS]
