@@ -69,11 +69,15 @@ def collect_vocabularies(vocab: DataFrame, columns: list[str]) -> dict[str, list
     return out
 
 
-def category_indexer(labels: dict[str, list[str]]) -> StringIndexerModel:
-    """Fitted indexer for the three categoricals; unseen values and nulls take index m."""
-    return StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in CATEGORICAL_COLUMNS], inputCols=CATEGORICAL_COLUMNS,
-        outputCols=INDEXED_COLUMNS, handleInvalid="keep")
+def category_indexers(labels: dict[str, list[str]]) -> list[StringIndexerModel]:
+    """Fitted indexers for the three categoricals; unseen values and nulls take index m.
+
+    One single-column model per categorical: a multi-column model built from
+    Python pads every label list to the longest one, which would give unseen
+    values of the shorter vocabularies the wrong extra index.
+    """
+    return [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=o, handleInvalid="keep")
+            for c, o in zip(CATEGORICAL_COLUMNS, INDEXED_COLUMNS)]
 
 
 def label_indexer(labels: list[str]) -> StringIndexerModel:
@@ -90,14 +94,14 @@ def assembler() -> VectorAssembler:
 def fit_feature_stages(df: DataFrame) -> PipelineModel:
     """Label-free feature stages (indexers + assembler) fitted on ``df``."""
     labels = collect_vocabularies(vocabularies(df, CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS)
-    return PipelineModel(stages=[category_indexer(labels), assembler()])
+    return PipelineModel(stages=[*category_indexers(labels), assembler()])
 
 
 def fit_training_stages(df: DataFrame) -> PipelineModel:
     """Feature stages plus the label stage, fitted in one aggregation over ``df``."""
     cols = CATEGORICAL_COLUMNS + [LABEL_INPUT]
     labels = collect_vocabularies(vocabularies(df, cols), cols)
-    return PipelineModel(stages=[category_indexer(labels), assembler(),
+    return PipelineModel(stages=[*category_indexers(labels), assembler(),
                                  label_indexer(labels[LABEL_INPUT])])
 
 
@@ -114,17 +118,16 @@ def label_stage(model: PipelineModel) -> StringIndexerModel | None:
     return None
 
 
-def category_stage(model: PipelineModel) -> StringIndexerModel | None:
-    """The categorical indexer of a bundle."""
+def category_stages(model: PipelineModel) -> list[StringIndexerModel]:
+    """The categorical indexers of a bundle."""
+    found = []
     for stage in model.stages:
         if isinstance(stage, PipelineModel):
-            found = category_stage(stage)
-            if found is not None:
-                return found
-        elif isinstance(stage, StringIndexerModel) and stage.isDefined("outputCols") \
-                and stage.getOutputCols() == INDEXED_COLUMNS:
-            return stage
-    return None
+            found.extend(category_stages(stage))
+        elif isinstance(stage, StringIndexerModel) and stage.isDefined("outputCol") \
+                and stage.getOutputCol() in INDEXED_COLUMNS:
+            found.append(stage)
+    return found
 
 
 def label_vocabulary(model: PipelineModel) -> list[str]:
@@ -140,8 +143,8 @@ def features_as_array(df: DataFrame, col: str = FEATURES) -> DataFrame:
 
 def largest_category_count(model: PipelineModel) -> int:
     """Number of distinct values (plus the extra bucket) of the largest categorical."""
-    stage = category_stage(model)
-    return max(len(lbls) for lbls in stage.labelsArray) + 1 if stage is not None else 2
+    stages = category_stages(model)
+    return max(len(s.labelsArray[0]) for s in stages) + 1 if stages else 2
 
 
 def pipeline_of(*stages) -> Pipeline:

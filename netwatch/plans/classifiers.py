@@ -25,7 +25,7 @@ from netwatch.plans.training_data import ROW_KEY, SPLIT_SEED, TEST_FRACTION, lab
 from netwatch.session import path_exists, run_dir, stable_dir
 from netwatch.sources.tables import Tables
 
-BUNDLE_VERSION = "v1"
+BUNDLE_VERSION = "v2"
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:

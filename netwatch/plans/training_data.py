@@ -64,7 +64,7 @@ def fit_serving_features(spark: SparkSession, folder: str) -> DataFrame:
     vocab = FE.vocabularies(recs, CATEGORICAL_COLUMNS).checkpoint(eager=True)
     labels = FE.collect_vocabularies(vocab, CATEGORICAL_COLUMNS)
     from pyspark.ml import PipelineModel
-    stages = PipelineModel(stages=[FE.category_indexer(labels), FE.assembler()])
+    stages = PipelineModel(stages=[*FE.category_indexers(labels), FE.assembler()])
     stages.write().overwrite().save(run_dir(spark, "serving-features"))
     return vocab.select("column", "value", "count", "index")
 
