@@ -52,10 +52,16 @@ def parse_log_lines(lines: DataFrame, value: str = "value", keep: list[str] | No
 
 
 def typed_tokens(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns, ``__n`` (token count) and the 41 typed tokens (null where one fails)."""
+    """``keep`` columns, ``__n`` (token count) and the 41 typed tokens (null where one fails).
+
+    The token array and the typed fields come out of generators (``explode``
+    and ``inline`` of one-element arrays).  A filter on the typed fields then
+    stays above them; a plain projection would let the optimizer push the
+    filter down and re-split the line once for every field it tests.
+    """
     keep = [c for c in lines.columns if c != value] if keep is None else keep
     toks = "__tokens"
-    df = lines.select(*keep, F.split(F.col(value), ",", -1).alias(toks))
+    df = lines.select(*keep, F.explode(F.array(F.split(F.col(value), ",", -1))).alias(toks))
     typed = []
     for i, (name, typ) in enumerate(RECORD_FIELDS):
         tok = F.get(F.col(toks), i)
@@ -65,7 +71,8 @@ def typed_tokens(lines: DataFrame, value: str = "value", keep: list[str] | None
             typed.append(parse_rate_token(tok).alias(name))
         else:
             typed.append(tok.alias(name))
-    return df.select(*keep, F.size(F.col(toks)).alias("__n"), *typed)
+    row = F.struct(F.size(F.col(toks)).alias("__n"), *typed)
+    return df.select(*keep, F.inline(F.array(row)))
 
 
 def accepted_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
