@@ -19,12 +19,15 @@ N_FIELDS = len(RECORD_FIELDS)
 
 
 def _first_error(checks: list[tuple[Column, str | Column]]) -> Column:
-    """The message of the first failing check (checks are (failed, message) pairs)."""
-    expr = None
-    for failed, message in reversed(checks):
-        msg = message if isinstance(message, Column) else F.lit(message)
-        expr = F.when(failed, msg) if expr is None else F.when(failed, msg).otherwise(expr)
-    return expr
+    """The message of the first failing check (checks are (failed, message) pairs).
+
+    Written as a position lookup in two arrays rather than one long CASE, so
+    the expression stays small enough for whole-stage code generation.
+    """
+    flags = F.array(*[F.coalesce(failed, F.lit(False)) for failed, _ in checks])
+    msgs = F.array(*[m if isinstance(m, Column) else F.lit(m) for _, m in checks])
+    pos = F.array_position(flags, True).cast("int")
+    return F.when(pos > 0, F.element_at(msgs, pos))
 
 
 def parse_log_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
