@@ -157,3 +157,19 @@ def silhouette_by_group(df: DataFrame, group: str, cols: list[str]) -> DataFrame
 
 def as_array(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     return df.withColumn(out or col, vector_to_array(F.col(col)))
+
+
+def centroid_table(spark, model: KMeansModel, cluster: str = "cluster") -> DataFrame:
+    """Cluster centres as a table: ``cluster`` and ``center`` (array of doubles)."""
+    return spark.createDataFrame([(i, c) for i, c in enumerate(centroids(model))],
+                                 f"{cluster} int, center array<double>")
+
+
+def attach_centroids(assigned: DataFrame, centers: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """Left join each assigned row with its cluster's centre.
+
+    The centre table has one row per cluster; it is broadcast only after its
+    row count is checked, otherwise the join is left to adaptive execution.
+    """
+    small = centers.limit(MAX_LITERAL_ROWS + 1).count() <= MAX_LITERAL_ROWS
+    return assigned.join(F.broadcast(centers) if small else centers, cluster, "left")

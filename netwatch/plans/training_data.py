@@ -8,7 +8,7 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netwatch.functions.taxonomy import NORMAL_CATEGORY, with_category
@@ -105,7 +105,7 @@ def training_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     counts = t.conn_records.groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
     counts = _with_family(counts, t.attack_taxonomy)
-    total = F.sum("count").over(Window.partitionBy())
+    total = t.conn_records.agg(F.count(F.lit(1)).cast("double")).scalar()
     return counts.select("category", "attack", "count",
                          (F.col("count").cast("double") / total).alias("share"))
 

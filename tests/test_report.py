@@ -57,3 +57,20 @@ def test_unmapped_signatures_reconcile(spark):
     assert counts["mystery"] == ("Unknown", 2) and counts["new_attack"] == ("Unknown", 1)
     assert counts[None] == ("Unknown", 1)
     assert sum(c for _, c in counts.values()) == 4
+
+
+def test_format_rate(spark):
+    from netwatch.functions.formatting import format_rate
+    df = spark.createDataFrame([(45.0,), (0.125,), (None,), (96.49998,)], "x double")
+    got = [r[0] for r in df.select(format_rate(df.x, 2)).collect()]
+    assert got[0] == "45.00" and got[2] is None and got[3] == "96.50"
+    assert [r[0] for r in df.select(format_rate(df.x, 4)).collect()][1] == "0.1250"
+
+
+def test_attach_centroids_and_distance(spark):
+    from pyspark.sql import functions as F
+    from netwatch.operators.anomaly import attach_centroids, squared_distance
+    pts = spark.createDataFrame([(0, [1.0, 1.0]), (1, [4.0, 6.0]), (1, [5.0, 5.0])], "cluster int, p array<double>")
+    centers = spark.createDataFrame([(0, [0.0, 0.0]), (1, [5.0, 5.0])], "cluster int, center array<double>")
+    out = attach_centroids(pts, centers).select("cluster", squared_distance(F.col("p"), F.col("center")).alias("d"))
+    assert sorted(r["d"] for r in out.collect()) == [0.0, 2.0, 2.0]
