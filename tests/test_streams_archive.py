@@ -80,3 +80,16 @@ def test_plans_stay_in_the_jvm_and_prune(spark, sf0001):
     assert "topic" not in scan.split("ReadSchema")[1].replace("topic_messages", "")
     preds = _plan(report.read_committed_predictions(spark, sf0001))
     assert "GreaterThan(line_no,0)" in preds
+
+
+SERVICE_MESSAGES_SQL = DECODED_MESSAGES_CTE + """
+SELECT protocol_type, service, CAST(count(*) AS BIGINT) AS messages FROM judged WHERE ok GROUP BY 1, 2
+"""
+
+
+def test_service_breakdown_counts_every_valid_message(spark, sf0001):
+    from netwatch.plans.traffic import attack_share_by_service
+    out = attack_share_by_service(spark, sf0001)
+    problem = diff(out.select("protocol_type", "service", "messages"), duck(sf0001), SERVICE_MESSAGES_SQL)
+    assert problem is None, problem
+    assert all(0 <= r["attacks"] <= r["messages"] for r in out.collect())
