@@ -1 +1 @@
-"""operators"""
+"""DataFrame-to-DataFrame operators shared by batch and streaming jobs."""

@@ -1 +1 @@
-"""sources"""
+"""Readers and writers: data-folder tables, CSV and text files, the detector output, the topic."""
