@@ -148,11 +148,12 @@ def silhouette_by_group(df: DataFrame, group: str, cols: list[str]) -> DataFrame
     s = (F.when(F.col("__a").isNull() | F.col("__b").isNull(), F.lit(0.0))
          .when(F.col("__a") == F.col("__b"), F.lit(0.0))
          .otherwise((F.col("__b") - F.col("__a")) / F.greatest(F.col("__a"), F.col("__b"))))
-    scored = scored.select(group, s.alias("s")).persist()
-    per = scored.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), F.avg("s").alias("silhouette"))
-    overall = scored.agg(F.lit(None).cast("string").alias(group), F.count(F.lit(1)).alias("rows"),
-                         F.avg("s").alias("silhouette"))
-    return per.unionByName(overall)
+    scored = scored.select(group, s.alias("s"))
+    # One pass: rollup gives the per-group rows and the overall row (group null).
+    agg = (scored.rollup(group)
+           .agg(F.count(F.lit(1)).alias("rows"), F.avg("s").alias("silhouette"), F.grouping(group).alias("__all")))
+    return agg.select(F.when(F.col("__all") == 1, F.lit(None)).otherwise(F.col(group)).cast("string").alias(group),
+                      "rows", "silhouette")
 
 
 def as_array(df: DataFrame, col: str, out: str | None = None) -> DataFrame:

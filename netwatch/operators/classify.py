@@ -53,6 +53,12 @@ class TrainingRun:
     train: DataFrame
     test: DataFrame
     n_classes: int
+    vectors: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached training vectors."""
+        if self.vectors is not None:
+            self.vectors.unpersist()
 
 
 def prepare(labelled: DataFrame, test_fraction: float, seed: int, key: list[str] | None):
@@ -87,7 +93,7 @@ def train_bundle(labelled: DataFrame, algorithm: str = FOREST, test_fraction: fl
     test = vectors.where(F.col("split") == "test")
     model = fit(algorithm, stages, train)
     bundle = PipelineModel(stages=list(stages.stages) + [model])
-    return TrainingRun(algorithm, bundle, train, test, len(FE.label_vocabulary(bundle)) + 1)
+    return TrainingRun(algorithm, bundle, train, test, len(FE.label_vocabulary(bundle)) + 1, vectors)
 
 
 def save_bundle(bundle: PipelineModel, path: str) -> None:

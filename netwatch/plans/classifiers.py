@@ -48,24 +48,22 @@ def train_run(spark: SparkSession, folder: str, algorithm: str) -> C.TrainingRun
     return C.train_bundle(labelled_with_key(spark, folder), algorithm, TEST_FRACTION, SPLIT_SEED, ROW_KEY)
 
 
-def _train_and_save(spark: SparkSession, folder: str, algorithm: str) -> tuple[C.TrainingRun, DataFrame]:
+def _train_and_save(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     run = train_run(spark, folder, algorithm)
     C.save_bundle(run.bundle, bundle_path(spark, folder, algorithm))
-    return run, C.metrics(run)
+    metrics = C.metrics(run)
+    run.release()
+    return metrics
 
 
 def train_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train the served forest, save the bundle and report test accuracy."""
-    run, m = _train_and_save(spark, folder, C.FOREST)
-    run.train.unpersist()
-    return m
+    return _train_and_save(spark, folder, C.FOREST)
 
 
 def train_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train the multinomial logistic model, save its bundle and report test accuracy."""
-    run, m = _train_and_save(spark, folder, C.LOGISTIC)
-    run.train.unpersist()
-    return m
+    return _train_and_save(spark, folder, C.LOGISTIC)
 
 
 def saved_bundle(spark: SparkSession, folder: str, algorithm: str = C.FOREST) -> PipelineModel:
@@ -86,7 +84,7 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     for algorithm in (C.FOREST, C.LOGISTIC):
         model = C.fit(algorithm, stages, train)
         bundle = PipelineModel(stages=list(stages.stages) + [model])
-        run = C.TrainingRun(algorithm, bundle, train, test, len(FE.label_vocabulary(bundle)) + 1)
+        run = C.TrainingRun(algorithm, bundle, train, test, len(FE.label_vocabulary(bundle)) + 1, vectors)
         m = C.metrics(run).collect()[0]
         rows.append((algorithm, m["n_train"], m["n_test"], m["accuracy"], majority))
     vectors.unpersist()
