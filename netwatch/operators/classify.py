@@ -61,19 +61,23 @@ class TrainingRun:
             self.vectors.unpersist()
 
 
-def prepare(labelled: DataFrame, test_fraction: float, seed: int, key: list[str] | None):
-    """Fit feature and label stages on complete rows (before splitting), vectorise, split.
-
-    Returns (stages, vectors) where vectors hold ``features``, ``label``,
-    ``attack`` and ``split`` and are persisted: every tree level and every
-    optimiser iteration re-reads them.
+def prepare(labelled: DataFrame, test_fraction: float, seed: int, key: list[str] | None,
+            fit_on: str = "all"):
+    """Fit feature and label stages, vectorise and split complete rows.
+
+    ``fit_on="all"`` fits the vocabularies on every complete row before the
+    split (so every test label has an index); ``"train"`` fits them on the
+    training rows only, and test values never seen in training take the extra
+    index.  Returns (stages, vectors) where vectors hold ``features``,
+    ``label``, ``attack`` and ``split`` and are persisted: every tree level and
+    every optimiser iteration re-reads them.
     """
     kept = complete_records(labelled)
-    stages = FE.fit_training_stages(kept)
-    keep_key = key or []
-    vectors = (stages.transform(kept)
-               .select(FE.FEATURES, FE.LABEL_OUTPUT, FE.LABEL_INPUT, *keep_key))
-    vectors = assign_split(vectors, test_fraction, seed, key).drop(*keep_key)
+    tagged = assign_split(kept, test_fraction, seed, key)
+    fit_rows = tagged.where(F.col("split") == "train") if fit_on == "train" else tagged
+    stages = FE.fit_training_stages(fit_rows)
+    vectors = (stages.transform(tagged)
+               .select(FE.FEATURES, FE.LABEL_OUTPUT, FE.LABEL_INPUT, "split"))
     return stages, vectors.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -86,9 +90,9 @@ def fit(algorithm: str, stages: PipelineModel, train: DataFrame):
 
 
 def train_bundle(labelled: DataFrame, algorithm: str = FOREST, test_fraction: float = 0.3,
-                 seed: int = 42, key: list[str] | None = None) -> TrainingRun:
+                 seed: int = 42, key: list[str] | None = None, fit_on: str = "all") -> TrainingRun:
     """Train one classifier and wrap it with its feature and label stages."""
-    stages, vectors = prepare(labelled, test_fraction, seed, key)
+    stages, vectors = prepare(labelled, test_fraction, seed, key, fit_on)
     train = vectors.where(F.col("split") == "train")
     test = vectors.where(F.col("split") == "test")
     model = fit(algorithm, stages, train)

@@ -69,14 +69,16 @@ def collect_vocabularies(vocab: DataFrame, columns: list[str]) -> dict[str, list
     return out
 
 
-def category_indexers(labels: dict[str, list[str]]) -> list[StringIndexerModel]:
-    """Fitted indexers for the three categoricals; unseen values and nulls take index m.
-
-    One single-column model per categorical: a multi-column model built from
-    Python pads every label list to the longest one, which would give unseen
-    values of the shorter vocabularies the wrong extra index.
+def category_indexers(labels: dict[str, list[str]], handle_invalid: str = "keep") -> list[StringIndexerModel]:
+    """Fitted indexers for the three categoricals.
+
+    With ``handle_invalid="keep"`` (the default) an unseen value or a null takes
+    the extra index m; ``"error"`` fails on it instead, and ``"skip"`` drops the
+    row.  One single-column model per categorical: a multi-column model built
+    from Python pads every label list to the longest one, which would give
+    unseen values of the shorter vocabularies the wrong extra index.
     """
-    return [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=o, handleInvalid="keep")
+    return [StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=o, handleInvalid=handle_invalid)
             for c, o in zip(CATEGORICAL_COLUMNS, INDEXED_COLUMNS)]
 
 
@@ -91,17 +93,17 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURE_INPUTS, outputCol=FEATURES, handleInvalid="error")
 
 
-def fit_feature_stages(df: DataFrame) -> PipelineModel:
+def fit_feature_stages(df: DataFrame, handle_invalid: str = "keep") -> PipelineModel:
     """Label-free feature stages (indexers + assembler) fitted on ``df``."""
     labels = collect_vocabularies(vocabularies(df, CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS)
-    return PipelineModel(stages=[*category_indexers(labels), assembler()])
+    return PipelineModel(stages=[*category_indexers(labels, handle_invalid), assembler()])
 
 
-def fit_training_stages(df: DataFrame) -> PipelineModel:
+def fit_training_stages(df: DataFrame, handle_invalid: str = "keep") -> PipelineModel:
     """Feature stages plus the label stage, fitted in one aggregation over ``df``."""
     cols = CATEGORICAL_COLUMNS + [LABEL_INPUT]
     labels = collect_vocabularies(vocabularies(df, cols), cols)
-    return PipelineModel(stages=[*category_indexers(labels), assembler(),
+    return PipelineModel(stages=[*category_indexers(labels, handle_invalid), assembler(),
                                  label_indexer(labels[LABEL_INPUT])])
 
 

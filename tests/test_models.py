@@ -65,3 +65,16 @@ def test_family_silhouette_overall_matches_spark_evaluator(spark, sf001):
     vec = StringIndexer(inputCol="family", outputCol="fam").fit(vec).transform(vec)
     ref = ClusteringEvaluator(featuresCol="v", predictionCol="fam", distanceMeasure="squaredEuclidean").evaluate(vec)
     assert abs(ours[None]["silhouette"] - ref) < 1e-6
+
+
+def test_train_only_vocabularies(spark, sf001):
+    from netwatch.operators import classify as C
+    from netwatch.operators import features as FE
+    run = C.train_bundle(training_data.labelled_with_key(spark, sf001), C.FOREST, 0.3, 42,
+                         training_data.ROW_KEY, fit_on="train")
+    labels = FE.label_vocabulary(run.bundle)
+    train_labels = {r[0] for r in run.train.select("attack").distinct().collect() if r[0] is not None}
+    assert set(labels) == train_labels
+    m = C.metrics(run).collect()[0]
+    run.release()
+    assert 0.0 <= m["accuracy"] <= 1.0 and m["n_classes"] == len(labels) + 1

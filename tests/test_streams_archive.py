@@ -93,3 +93,25 @@ def test_service_breakdown_counts_every_valid_message(spark, sf0001):
     problem = diff(out.select("protocol_type", "service", "messages"), duck(sf0001), SERVICE_MESSAGES_SQL)
     assert problem is None, problem
     assert all(0 <= r["attacks"] <= r["messages"] for r in out.collect())
+
+
+def test_output_folder_archive_takes_each_committed_row_once(spark, sf0001):
+    from netwatch.sources.topic import read_topic_files
+    from netwatch.streaming import detector as D
+    from netwatch.streaming.archive_stream import archive_output, read_archived
+    bundle = classifiers.saved_bundle(spark, sf0001)
+    base = run_dir(spark, "archive-stream-test")
+    topic = f"{base}/topic"
+    msgs = Tables(spark, sf0001).topic_messages
+    committed = 0
+    for wave in (0, 1):
+        msgs.where(F.col("partition") % 2 == wave).write.mode("append").parquet(topic)
+        D.wait_all(D.start_detector(read_topic_files(spark, topic), bundle, f"{base}/out", f"{base}/bad",
+                                    f"{base}/ck", {"availableNow": True}))
+        archive_output(spark, f"{base}/out", f"{base}/archive", f"{base}/archive-ck")
+        committed = D.read_committed_output(spark, f"{base}/out").count()
+        assert read_archived(spark, f"{base}/archive").count() == committed
+    archive_output(spark, f"{base}/out", f"{base}/archive", f"{base}/archive-ck")
+    archived = read_archived(spark, f"{base}/archive")
+    assert archived.count() == committed
+    assert archived.select("partition", "offset").distinct().count() == committed
