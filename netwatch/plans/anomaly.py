@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import PCAModel
+from pyspark.ml.feature import PCAModel, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +41,20 @@ class NormalModel:
     centers: list[list[float]]
 
 
-def normal_model(spark: SparkSession, folder: str) -> NormalModel:
-    """Fit PCA on normal vectors, project all kept rows, cluster the normal projections."""
+def normal_model(spark: SparkSession, folder: str, scale: bool = False) -> NormalModel:
+    """Fit PCA on normal vectors, project all kept rows, cluster the normal projections.
+
+    Unscaled by default, so large byte counts dominate the distances; with
+    ``scale`` every slot is divided by its standard deviation over normal
+    traffic first.
+    """
     kept = kept_rows(spark, folder)
     stages = FE.fit_feature_stages(kept)
     vectors = stages.transform(kept).withColumn("is_normal", is_normal())
+    if scale:
+        scaler = StandardScaler(inputCol=FE.FEATURES, outputCol="__scaled", withMean=False, withStd=True)
+        vectors = (scaler.fit(vectors.where(F.col("is_normal"))).transform(vectors)
+                   .drop(FE.FEATURES).withColumnRenamed("__scaled", FE.FEATURES))
     vectors = vectors.select(*LABELLED_COLUMNS, FE.FEATURES, "is_normal").persist(StorageLevel.MEMORY_AND_DISK)
     normal = vectors.where(F.col("is_normal"))
     pca = A.fit_pca(normal, A.PCA_K, FE.FEATURES, "pca")

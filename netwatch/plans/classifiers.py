@@ -26,6 +26,9 @@ from netwatch.session import path_exists, run_dir, stable_dir
 from netwatch.sources.tables import Tables
 
 BUNDLE_VERSION = "v2"
+# Bundles already loaded in this process, by path (a path's content changes only
+# when this module saves to it, which replaces the entry).
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
@@ -50,7 +53,9 @@ def train_run(spark: SparkSession, folder: str, algorithm: str) -> C.TrainingRun
 
 def _train_and_save(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     run = train_run(spark, folder, algorithm)
-    C.save_bundle(run.bundle, bundle_path(spark, folder, algorithm))
+    path = bundle_path(spark, folder, algorithm)
+    C.save_bundle(run.bundle, path)
+    _LOADED.pop(path, None)
     metrics = C.metrics(run)
     run.release()
     return metrics
@@ -69,9 +74,12 @@ def train_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def saved_bundle(spark: SparkSession, folder: str, algorithm: str = C.FOREST) -> PipelineModel:
     """The bundle saved for this folder's labelled data, training it first if missing."""
     path = bundle_path(spark, folder, algorithm)
+    if path in _LOADED:
+        return _LOADED[path]
     if not path_exists(spark, f"{path}/metadata"):
         _train_and_save(spark, folder, algorithm)
-    return C.load_bundle(path)
+    _LOADED[path] = C.load_bundle(path)
+    return _LOADED[path]
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
