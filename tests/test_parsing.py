@@ -23,6 +23,7 @@ def _line(**changes) -> str:
     return ",".join(toks)
 
 
+# Made-up log lines for the test, several deliberately malformed.
 CASES = [
     ("valid", VALID, True),
     ("junk", "invalid data", False),
@@ -47,7 +48,7 @@ CASES = [
 ]
 
 
-def test_reference_and_edge_cases(spark):
+def test_parser_accepts_and_rejects(spark):
     df = spark.createDataFrame([(i, c[1]) for i, c in enumerate(CASES)], "line_no long, value string")
     rows = {r["line_no"]: r for r in parse_log_lines(df).collect()}
     for i, (name, _, ok) in enumerate(CASES):
@@ -83,6 +84,7 @@ def _record() -> dict:
 
 def test_decode_strictness(spark):
     good = _record()
+    # Made-up message payloads for the test, most of them deliberately broken.
     variants = {
         "good": json.dumps(good),
         "reversed": json.dumps(dict(reversed(list(good.items())))),
@@ -100,7 +102,6 @@ def test_decode_strictness(spark):
         "truncated": json.dumps(good)[:-20],
         "plain": "Message",
         "empty": "",
-        # A made-up flow record of another schema.
         "foreign": json.dumps({"subscriberId": "s1", "srcIP": "10.0.0.1", "txBytes": 5}),
         "array": json.dumps([good]),
     }
