@@ -78,3 +78,22 @@ def test_train_only_vocabularies(spark, sf001):
     m = C.metrics(run).collect()[0]
     run.release()
     assert 0.0 <= m["accuracy"] <= 1.0 and m["n_classes"] == len(labels) + 1
+
+
+def test_planted_outlier_ranks_first(spark):
+    from pyspark.ml.linalg import Vectors
+    from netwatch.operators import anomaly as A
+    rng = np.random.default_rng(7)
+    # Made-up points: two tight groups of normal traffic and one far-away planted row.
+    rows = [(i, True, Vectors.dense(rng.normal(c, 0.1, 5).tolist()))
+            for i, c in enumerate([0.0] * 60 + [5.0] * 60)]
+    rows.append((999, False, Vectors.dense([40.0, -30.0, 25.0, 0.0, 60.0])))
+    df = spark.createDataFrame(rows, ["id", "is_normal", "features"])
+    normal = df.where("is_normal")
+    pca = A.fit_pca(normal, 3, "features", "pca")
+    projected = pca.transform(df)
+    km = A.fit_kmeans(projected.where("is_normal"), 2, 100, 1, "pca")
+    assigned = A.as_array(km.transform(projected), "pca", "pca_arr")
+    scored = A.distance_to_assigned(assigned, "pca_arr", "cluster", A.centroids(km), "distance")
+    top = A.top_k(scored, [F.col("distance").desc(), F.col("id")], 3).orderBy("rank").collect()
+    assert top[0]["id"] == 999 and [r["rank"] for r in top] == [1, 2, 3]
