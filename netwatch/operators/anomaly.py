@@ -15,8 +15,11 @@ cancellation on large byte counts.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,3 +177,49 @@ def attach_centroids(assigned: DataFrame, centers: DataFrame, cluster: str = "cl
     """
     small = centers.limit(MAX_LITERAL_ROWS + 1).count() <= MAX_LITERAL_ROWS
     return assigned.join(F.broadcast(centers) if small else centers, cluster, "left")
+
+
+@dataclass
+class NormalTrafficModel:
+    """PCA and k-means fitted on normal rows, and every row projected and assigned."""
+    assigned: DataFrame     # input rows plus ``pca`` (vector), ``pca_arr`` and ``cluster``
+    pca: PCAModel
+    kmeans: KMeansModel
+    centers: list[list[float]]
+
+
+def fit_normal_model(vectors: DataFrame, is_normal: str = "is_normal", features: str = "features",
+                     k: int = PCA_K, clusters: int = CLUSTERS, seed: int = KMEANS_SEED,
+                     scale: bool = False) -> NormalTrafficModel:
+    """Model normal traffic and place every row relative to it.
+
+    PCA is fitted on the rows where ``is_normal`` is true, every row is
+    projected (not centred), and k-means on the normal projections assigns
+    each row its nearest centre.  With ``scale`` each slot is first divided
+    by its standard deviation over normal rows.
+    """
+    if scale:
+        scaler = StandardScaler(inputCol=features, outputCol="__scaled", withMean=False, withStd=True)
+        vectors = (scaler.fit(vectors.where(F.col(is_normal))).transform(vectors)
+                   .drop(features).withColumnRenamed("__scaled", features))
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    pca = fit_pca(vectors.where(F.col(is_normal)), k, features, "pca")
+    projected = pca.transform(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    km = fit_kmeans(projected.where(F.col(is_normal)), clusters, MAX_ITER, seed, "pca")
+    assigned = km.transform(projected).withColumn("pca_arr", vector_to_array(F.col("pca")))
+    return NormalTrafficModel(assigned, pca, km, centroids(km))
+
+
+def rank_anomalies(vectors: DataFrame, is_normal: str = "is_normal", k: int = 10,
+                   tie_break: list[str] | None = None, features: str = "features",
+                   scale: bool = False) -> DataFrame:
+    """The ``k`` rows farthest (squared distance) from their nearest normal-traffic centre.
+
+    Output: the input columns (without the vectors) plus ``rank``, ``cluster`` and
+    ``distance``; ``tie_break`` columns order rows of equal distance.
+    """
+    model = fit_normal_model(vectors, is_normal, features, scale=scale)
+    scored = distance_to_assigned(model.assigned, "pca_arr", "cluster", model.centers, "distance")
+    order = [F.col("distance").desc()] + [F.col(c).asc_nulls_first() for c in (tie_break or [])]
+    keep = [c for c in vectors.columns if c != features]
+    return top_k(scored, order, k).select("rank", "cluster", "distance", *keep)

@@ -174,3 +174,18 @@ def confusion(run_bundle: PipelineModel, test: DataFrame, algorithm: str) -> Dat
 def with_predicted_signature(scored: DataFrame, labels: list[str], out: str = "signature") -> DataFrame:
     """Name each predicted index; the extra class and unknown indexes become ``new_attack``."""
     return scored.withColumn(out, signature_from_list(F.col("prediction").try_cast("int"), labels))
+
+
+def label_table(spark, bundle: PipelineModel) -> DataFrame:
+    """The bundle's class index to signature table (``label_index``, ``signature``)."""
+    return spark.createDataFrame(list(enumerate(FE.label_vocabulary(bundle))), "label_index int, signature string")
+
+
+def train(labelled: DataFrame, algorithm: str, path: str, test_fraction: float = 0.3, seed: int = 42,
+          key: list[str] | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Train, save to ``path`` (replacing it) and evaluate; returns (bundle, metrics)."""
+    run = train_bundle(labelled, algorithm, test_fraction, seed, key)
+    save_bundle(run.bundle, path)
+    m = metrics(run)
+    run.release()
+    return run.bundle, m

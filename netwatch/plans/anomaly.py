@@ -9,13 +9,7 @@ each attack family) rank connections over the 38 numeric fields directly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import PCAModel, StandardScaler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,35 +27,16 @@ def is_normal() -> F.Column:
     return F.coalesce(F.col("attack") == F.lit(NORMAL_LABEL), F.lit(False))
 
 
-@dataclass
-class NormalModel:
-    vectors: DataFrame      # every kept row with features, pca (array) and is_normal
-    pca: PCAModel
-    kmeans: KMeansModel
-    centers: list[list[float]]
-
-
-def normal_model(spark: SparkSession, folder: str, scale: bool = False) -> NormalModel:
-    """Fit PCA on normal vectors, project all kept rows, cluster the normal projections.
-
-    Unscaled by default, so large byte counts dominate the distances; with
-    ``scale`` every slot is divided by its standard deviation over normal
-    traffic first.
-    """
+def labelled_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows with their feature vector (vocabularies over all kept rows) and ``is_normal``."""
     kept = kept_rows(spark, folder)
     stages = FE.fit_feature_stages(kept)
-    vectors = stages.transform(kept).withColumn("is_normal", is_normal())
-    if scale:
-        scaler = StandardScaler(inputCol=FE.FEATURES, outputCol="__scaled", withMean=False, withStd=True)
-        vectors = (scaler.fit(vectors.where(F.col("is_normal"))).transform(vectors)
-                   .drop(FE.FEATURES).withColumnRenamed("__scaled", FE.FEATURES))
-    vectors = vectors.select(*LABELLED_COLUMNS, FE.FEATURES, "is_normal").persist(StorageLevel.MEMORY_AND_DISK)
-    normal = vectors.where(F.col("is_normal"))
-    pca = A.fit_pca(normal, A.PCA_K, FE.FEATURES, "pca")
-    projected = pca.transform(vectors).persist(StorageLevel.MEMORY_AND_DISK)
-    kmeans = A.fit_kmeans(projected.where(F.col("is_normal")), A.CLUSTERS, A.MAX_ITER, A.KMEANS_SEED, "pca")
-    assigned = kmeans.transform(projected).withColumn("pca_arr", vector_to_array(F.col("pca")))
-    return NormalModel(assigned, pca, kmeans, A.centroids(kmeans))
+    return stages.transform(kept).select(*LABELLED_COLUMNS, FE.FEATURES, is_normal().alias("is_normal"))
+
+
+def normal_model(spark: SparkSession, folder: str, scale: bool = False) -> A.NormalTrafficModel:
+    """PCA + k-means model of normal traffic over the folder's labelled connections."""
+    return A.fit_normal_model(labelled_vectors(spark, folder), "is_normal", FE.FEATURES, scale=scale)
 
 
 def normal_traffic_pca(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,14 +50,14 @@ def normal_traffic_pca(spark: SparkSession, folder: str) -> DataFrame:
 def normal_traffic_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Two clusters of the projected normal traffic: centre, size and cost."""
     m = normal_model(spark, folder)
-    normal = m.vectors.where(F.col("is_normal"))
+    normal = m.assigned.where(F.col("is_normal"))
     return A.kmeans_summary(normal, m.centers, "pca_arr", "cluster")
 
 
 def kmeans_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of the normal-traffic clustering: silhouette and total cost."""
     m = normal_model(spark, folder)
-    normal = m.vectors.where(F.col("is_normal"))
+    normal = m.assigned.where(F.col("is_normal"))
     evaluator = ClusteringEvaluator(featuresCol="pca", predictionCol="cluster",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     sil = evaluator.evaluate(normal)
@@ -101,18 +76,15 @@ def anomaly_status() -> F.Column:
 def cluster_label_contingency(spark: SparkSession, folder: str) -> DataFrame:
     """Connections per (cluster, anomaly status), first ten groups in that order."""
     m = normal_model(spark, folder)
-    counts = (m.vectors.groupBy("cluster", anomaly_status().alias("status"))
+    counts = (m.assigned.groupBy("cluster", anomaly_status().alias("status"))
               .agg(F.count(F.lit(1)).alias("count")))
     return counts.orderBy("cluster", "status").limit(10)
 
 
 def rank_traffic_anomalies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` connections farthest from their nearest normal-traffic centre."""
-    m = normal_model(spark, folder)
-    scored = A.distance_to_assigned(m.vectors, "pca_arr", "cluster", m.centers, "distance")
-    order = [F.col("distance").desc()] + [F.col(c).asc_nulls_first() for c in LABELLED_COLUMNS]
-    top = A.top_k(scored, order, k)
-    return top.select("rank", "cluster", "distance", anomaly_status().alias("status"), *LABELLED_COLUMNS)
+    ranked = A.rank_anomalies(labelled_vectors(spark, folder), "is_normal", k, tie_break=LABELLED_COLUMNS)
+    return ranked.select("rank", "cluster", "distance", anomaly_status().alias("status"), *LABELLED_COLUMNS)
 
 
 def _families(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_pca_and_kmeans_laws(spark, sf001):
     ev = [r["explained_variance"] for r in pca]
     assert all(x >= y - 1e-12 for x, y in zip(ev, ev[1:]))
     m = anomaly.normal_model(spark, sf001)
-    pts = np.array([r["pca_arr"] for r in m.vectors.where("is_normal").select("pca_arr").collect()])
+    pts = np.array([r["pca_arr"] for r in m.assigned.where("is_normal").select("pca_arr").collect()])
     centers = np.array(m.centers)
     d = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     nearest = d.argmin(axis=1)
