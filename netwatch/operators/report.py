@@ -119,9 +119,11 @@ def threat_report(categorised: DataFrame, taxonomy: DataFrame) -> DataFrame:
     * ``category``: six rows in report order with description and count;
     * ``signature``: one row per known attack signature with family and count.
 
-    Columns a section does not use are null.
+    Columns a section does not use are null.  The per-signature counts --
+    at most one row per (family, signature) -- are checkpointed once, so the
+    big input is scanned a single time for all three sections.
     """
-    return threat_report_from_counts(signature_counts(categorised), taxonomy)
+    return threat_report_from_counts(signature_counts(categorised).checkpoint(eager=True), taxonomy)
 
 
 def threat_report_from_counts(sig_counts: DataFrame, taxonomy: DataFrame) -> DataFrame:
