@@ -141,7 +141,7 @@ def log_traffic_threat_summary(spark: SparkSession, folder: str) -> DataFrame:
     scored = C.score(bundle, accepted_log_records(spark, folder))
     named = C.with_predicted_signature(scored, FE.label_vocabulary(bundle))
     fam = with_category(named, "signature", t.attack_taxonomy, "category")
-    counts = fam.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    counts = fam.groupBy("category").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     totals = counts.agg(F.sum("n").alias("total"),
                         F.sum(F.when(F.col("category") == NORMAL_CATEGORY, F.col("n"))).alias("normal"))
     share = percent_of(F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("normal"), F.lit(0)),

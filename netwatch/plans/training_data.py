@@ -39,13 +39,20 @@ def kept_rows(spark: SparkSession, folder: str, with_key: bool = False) -> DataF
 
 
 def label_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Class index of each training label (frequency order) and the extra null class."""
-    kept = kept_rows(spark, folder)
-    counts = FE.value_counts(kept, [FE.LABEL_INPUT])
-    ranked = FE.rank_vocabulary(counts).select(F.col("value").alias("attack"), "count",
-                                               F.col("index").alias("label"))
-    n_labels = counts.agg(F.count(F.lit(1)).cast("int")).scalar()
-    null_row = (kept.agg(F.count_if(F.col("attack").isNull()).alias("count"))
+    """Class index of each training label (frequency order) and the extra null class.
+
+    One aggregation over the kept rows (null labels form their own group); the
+    small per-label table is checkpointed and everything else derives from it.
+    """
+    per_label = (kept_rows(spark, folder).groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
+                 .checkpoint(eager=True))
+    named = per_label.where(F.col("attack").isNotNull())
+    ranked = FE.rank_vocabulary(named.select(F.lit(FE.LABEL_INPUT).alias("column"),
+                                             F.col("attack").alias("value"), "count"))
+    ranked = ranked.select(F.col("value").alias("attack"), "count", F.col("index").alias("label"))
+    n_labels = named.agg(F.count(F.lit(1)).cast("int")).scalar()
+    null_row = (per_label.agg(F.coalesce(F.sum(F.when(F.col("attack").isNull(), F.col("count"))), F.lit(0))
+                              .cast("bigint").alias("count"))
                 .select(F.lit(None).cast("string").alias("attack"), "count", n_labels.alias("label")))
     return ranked.unionByName(null_row)
 
@@ -103,9 +110,10 @@ def _with_family(df: DataFrame, taxonomy: DataFrame) -> DataFrame:
 def training_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (family, signature) of the labelled connections, with their share."""
     t = Tables(spark, folder)
-    counts = t.conn_records.groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
+    counts = (t.conn_records.groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
+              .checkpoint(eager=True))
     counts = _with_family(counts, t.attack_taxonomy)
-    total = t.conn_records.agg(F.count(F.lit(1)).cast("double")).scalar()
+    total = counts.agg(F.sum("count").cast("double")).scalar()
     return counts.select("category", "attack", "count",
                          (F.col("count").cast("double") / total).alias("share"))
 
