@@ -128,10 +128,12 @@ def save_and_reload_bundle(spark: SparkSession, folder: str) -> DataFrame:
     C.save_bundle(bundle, path)
     reloaded = C.load_bundle(path)
     records = accepted_log_records(spark, folder)
-    first = C.score(bundle, records, keep=["file_name", "line_no"])
-    second = C.score(reloaded, records, keep=["file_name", "line_no"]) \
-        .withColumnRenamed("prediction", "reloaded_prediction")
-    return first.join(second, ["file_name", "line_no"])
+    # Both bundles score the same rows in one pass: the second is applied to the
+    # first one's output, so the lines are read and parsed once and no join is needed.
+    first = bundle.transform(records).select(*records.columns, "prediction")
+    both = reloaded.transform(first.withColumnRenamed("prediction", "__first"))
+    return both.select("file_name", "line_no", F.col("__first").alias("prediction"),
+                       F.col("prediction").alias("reloaded_prediction"))
 
 
 def log_traffic_threat_summary(spark: SparkSession, folder: str) -> DataFrame:
