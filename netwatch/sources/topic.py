@@ -18,8 +18,14 @@ TOPIC_SCHEMA = ("key binary, value binary, topic string, `partition` int, `offse
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
-               max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """Subscribe to a Kafka topic as a stream."""
+               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None,
+               **options: str) -> DataFrame:
+    """Subscribe to a Kafka topic as a stream.
+
+    ``min_partitions`` lets Spark split a large Kafka partition over several
+    tasks -- the partition that carries a hot key would otherwise be one task.
+    ``max_offsets_per_trigger`` bounds a micro-batch when catching up.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic)
@@ -27,6 +33,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
