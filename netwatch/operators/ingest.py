@@ -161,6 +161,17 @@ def decode_messages(messages: DataFrame, value: str = "value",
                      "payload", "reason")
 
 
+def with_validity(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns and ``valid`` only (same rule as :func:`decode_messages`, no reason text)."""
+    keep = [c for c in messages.columns if c != value] if keep is None else keep
+    df = _typed_message_fields(messages, value, keep)
+    ok = None
+    for n in RECORD_COLUMNS:
+        e = F.col(n).isNotNull()
+        ok = e if ok is None else ok & e
+    return df.select(*keep, F.coalesce(ok, F.lit(False)).alias("valid"))
+
+
 def valid_records(messages: DataFrame, value: str = "value",
                   keep: list[str] | None = None) -> DataFrame:
     """Only the valid messages, decoded: ``keep`` columns and the 41 fields.

@@ -59,13 +59,15 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_offset_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: rows, valid rows, offset and time range, null keys."""
-    dec = decoded_messages(spark, folder)
+    msgs = Tables(spark, folder).topic_messages
+    msgs = msgs.select("partition", "offset", "timestamp", F.col("key").isNull().alias("__no_key"), "value")
+    dec = I.with_validity(msgs, keep=["partition", "offset", "timestamp", "__no_key"])
     return (dec.groupBy("partition")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("valid")).alias("valid"),
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
-                 F.count_if(F.col("msg_key").isNull()).alias("null_keys")))
+                 F.count_if(F.col("__no_key")).alias("null_keys")))
 
 
 def encode_record_json(spark: SparkSession, folder: str) -> DataFrame:
