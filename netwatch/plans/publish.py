@@ -10,7 +10,6 @@ which is what tests and offline replays use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netwatch.operators import ingest as I
 

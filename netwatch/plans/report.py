@@ -9,7 +9,6 @@ taxonomy (``attack_taxonomy``), and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from netwatch.functions.taxonomy import categorise, signatures_by_category as invert_taxonomy
 from netwatch.operators import report as R

@@ -16,7 +16,7 @@ from netwatch.operators import features as FE
 from netwatch.operators.report import percent_of
 from netwatch.operators.splits import assign_split
 from netwatch.operators.validate import complete_records
-from netwatch.schema import CATEGORICAL_COLUMNS, LABELLED_COLUMNS, RECORD_COLUMNS
+from netwatch.schema import CATEGORICAL_COLUMNS, LABELLED_COLUMNS
 from netwatch.session import run_dir
 from netwatch.sources.tables import Tables
 
