@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netwatch.functions.lookup import lookup, map_literal
+from netwatch.functions.lookup import lookup
 
 # Attack families in report order (the order of the report's pie chart).
 CATEGORY_ORDER: list[str] = ["probe", "dos", "r2l", "u2r", "normal", "Unknown"]
@@ -34,11 +34,6 @@ DEFAULT_TAXONOMY: list[tuple[str, str]] = [
 ]
 
 
-def category_positions() -> Column:
-    """Map literal category -> report position (0-5)."""
-    return map_literal({c: i for i, c in enumerate(CATEGORY_ORDER)})
-
-
 def prediction_index(prediction: Column) -> Column:
     """Class index of a prediction: truncated toward zero, null when not representable."""
     return prediction.try_cast("int")
