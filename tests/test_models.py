@@ -52,6 +52,8 @@ def test_pca_and_kmeans_laws(spark, sf001):
     for c, r in km.items():
         assert r["size"] == int((nearest == c).sum())
         assert np.isclose(r["cost"], d[nearest == c, c].sum(), rtol=1e-6)
+        if m.kmeans.summary.numIter < 100:
+            assert np.allclose(pts[nearest == c].mean(axis=0), centers[c], rtol=1e-6, atol=1e-9)
 
 
 def test_family_silhouette_overall_matches_spark_evaluator(spark, sf001):
