@@ -99,3 +99,18 @@ def test_planted_outlier_ranks_first(spark):
     scored = A.distance_to_assigned(assigned, "pca_arr", "cluster", A.centroids(km), "distance")
     top = A.top_k(scored, [F.col("distance").desc(), F.col("id")], 3).orderBy("rank").collect()
     assert top[0]["id"] == 999 and [r["rank"] for r in top] == [1, 2, 3]
+
+
+def test_pca_matches_covariance_eigenvectors(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+    normal = anomaly.labelled_vectors(spark, sf001).where("is_normal")
+    x = np.array([r["f"] for r in normal.select(vector_to_array("features").alias("f")).collect()])
+    cov = np.cov(x, rowvar=False)
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    pca = anomaly.normal_traffic_pca(spark, sf001).orderBy("component").collect()
+    for r in pca[:3]:
+        i = r["component"]
+        assert abs(abs(float(np.dot(r["loading"], vecs[:, i]))) - 1) < 1e-6
+        assert abs(r["explained_variance"] - vals[i] / vals.sum()) < 1e-9
