@@ -16,6 +16,9 @@ def test_split_is_seeded_and_near_seventy_thirty(spark, sf001):
     share = a.where(F.col("split") == "test").count() / a.count()
     assert abs(share - 0.3) < 0.05
     assert a.groupBy("split").count().collect() == b.groupBy("split").count().collect()
+    kept = training_data.kept_rows(spark, sf001)
+    cols = kept.columns
+    assert a.select(*cols).exceptAll(kept).count() == 0 and kept.exceptAll(a.select(*cols)).count() == 0
 
 
 def test_forest_beats_majority_and_round_trips(spark, sf001):
