@@ -186,6 +186,12 @@ class NormalTrafficModel:
     pca: PCAModel
     kmeans: KMeansModel
     centers: list[list[float]]
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cached vectors and projections (results already materialised stay valid)."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def fit_normal_model(vectors: DataFrame, is_normal: str = "is_normal", features: str = "features",
@@ -207,7 +213,7 @@ def fit_normal_model(vectors: DataFrame, is_normal: str = "is_normal", features:
     projected = pca.transform(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     km = fit_kmeans(projected.where(F.col(is_normal)), clusters, MAX_ITER, seed, "pca")
     assigned = km.transform(projected).withColumn("pca_arr", vector_to_array(F.col("pca")))
-    return NormalTrafficModel(assigned, pca, km, centroids(km))
+    return NormalTrafficModel(assigned, pca, km, centroids(km), (vectors, projected))
 
 
 def rank_anomalies(vectors: DataFrame, is_normal: str = "is_normal", k: int = 10,
@@ -222,4 +228,6 @@ def rank_anomalies(vectors: DataFrame, is_normal: str = "is_normal", k: int = 10
     scored = distance_to_assigned(model.assigned, "pca_arr", "cluster", model.centers, "distance")
     order = [F.col("distance").desc()] + [F.col(c).asc_nulls_first() for c in (tie_break or [])]
     keep = [c for c in vectors.columns if c != features]
-    return top_k(scored, order, k).select("rank", "cluster", "distance", *keep)
+    top = top_k(scored, order, k).select("rank", "cluster", "distance", *keep).checkpoint(eager=True)
+    model.release()
+    return top

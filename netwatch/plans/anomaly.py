@@ -51,7 +51,9 @@ def normal_traffic_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Two clusters of the projected normal traffic: centre, size and cost."""
     m = normal_model(spark, folder)
     normal = m.assigned.where(F.col("is_normal"))
-    return A.kmeans_summary(normal, m.centers, "pca_arr", "cluster")
+    summary = A.kmeans_summary(normal, m.centers, "pca_arr", "cluster").checkpoint(eager=True)
+    m.release()
+    return summary
 
 
 def kmeans_silhouette(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +65,7 @@ def kmeans_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     sil = evaluator.evaluate(normal)
     summary = A.kmeans_summary(normal, m.centers, "pca_arr", "cluster")
     stats = summary.agg(F.sum("size").alias("rows"), F.sum("cost").alias("training_cost")).collect()[0]
+    m.release()
     return spark.createDataFrame([(A.CLUSTERS, int(stats["rows"] or 0), float(sil),
                                    float(stats["training_cost"] or 0.0))],
                                  "k int, rows bigint, silhouette double, training_cost double")
@@ -78,7 +81,9 @@ def cluster_label_contingency(spark: SparkSession, folder: str) -> DataFrame:
     m = normal_model(spark, folder)
     counts = (m.assigned.groupBy("cluster", anomaly_status().alias("status"))
               .agg(F.count(F.lit(1)).alias("count")))
-    return counts.orderBy("cluster", "status").limit(10)
+    first = counts.orderBy("cluster", "status").limit(10).checkpoint(eager=True)
+    m.release()
+    return first
 
 
 def rank_traffic_anomalies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
