@@ -12,7 +12,7 @@ import pytest
 
 from compare import diff, duck
 from netwatch.plans import (anomaly, anomaly_sql, archive, archive_sql, ingest, ingest_sql, replay,
-                            replay_sql, report, report_sql, training_data, training_sql)
+                            replay_sql, report, report_sql, traffic, traffic_sql, training_data, training_sql)
 
 CASES = [
     (report.categorise_predictions, report_sql.CATEGORISE_PREDICTIONS_SQL),
@@ -54,6 +54,7 @@ CASES = [
     (archive.mark_batches_reported, archive_sql.MARK_BATCHES_REPORTED_SQL),
     (archive.archive_reported_batches, archive_sql.ARCHIVE_REPORTED_BATCHES_SQL),
     (archive.incremental_threat_report, archive_sql.INCREMENTAL_THREAT_REPORT_SQL),
+    (traffic.unseen_category_share_by_day, traffic_sql.UNSEEN_CATEGORY_SHARE_BY_DAY_SQL),
 ]
 
 
