@@ -1,10 +1,7 @@
-"""Key-to-value lookups against small dimension tables.
+"""Key-to-value lookups against dimension tables.
 
-A dimension such as a model's label list or the attack taxonomy is read as a
-DataFrame.  When its row count is within a proven bound it is folded into a
-literal map, so the lookup is a constant expression inside whole-stage codegen
-and needs no join at all.  Beyond the bound the lookup falls back to an
-ordinary left join that Catalyst and adaptive execution plan by size.
+A dimension such as a model's label list or the attack taxonomy is joined on its
+key.  Spark knows the table's size and broadcasts it when it is small.
 """
 
 from __future__ import annotations
@@ -12,54 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension folded into a literal map.  Label lists and taxonomies
-# have tens of rows; the bound only guards against a wrong table being passed.
-MAX_LITERAL_ROWS = 10_000
 
-
-def small_map(dim: DataFrame, key: str, value: str,
-              max_rows: int = MAX_LITERAL_ROWS) -> dict | None:
-    """Collect ``key -> value`` when the dimension has at most ``max_rows`` rows.
-
-    Returns ``None`` when the table is larger (the caller then joins).  Rows
-    with a null key are dropped; a repeated key keeps its smallest value so the
-    result does not depend on row order.
-    """
-    rows = dim.where(F.col(key).isNotNull()).select(key, value).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    out: dict = {}
-    for k, v in sorted(rows, key=lambda r: (r[0], r[1] is None, r[1])):
-        out.setdefault(k, v)
-    return out
-
-
-def map_literal(mapping: dict) -> Column:
-    """A Spark map literal built from a small Python dict."""
-    if not mapping:
-        return F.create_map()
-    items = []
-    for k, v in mapping.items():
-        items.extend([F.lit(k), F.lit(v)])
-    return F.create_map(*items)
-
-
-def lookup(df: DataFrame, key_expr: Column, dim: DataFrame, dim_key: str,
-           dim_value: str, out: str, max_rows: int = MAX_LITERAL_ROWS) -> DataFrame:
+def lookup(df: DataFrame, key_expr: Column, dim: DataFrame, dim_key: str, dim_value: str, out: str) -> DataFrame:
     """Add column ``out`` = ``dim_value`` of the dimension row whose key equals ``key_expr``.
 
-    Missing keys give null.  Small dimensions become a map literal; large ones a
-    left join on a de-duplicated dimension.
+    Missing keys give null. A repeated key keeps its smallest value, so the result does not depend on row order.
     """
-    mapping = small_map(dim, dim_key, dim_value, max_rows)
-    if mapping is not None:
-        if not mapping:
-            return df.withColumn(out, F.lit(None).cast(dim.schema[dim_value].dataType))
-        return df.withColumn(out, F.try_element_at(map_literal(mapping), key_expr))
-    tmp_key = f"__{out}_key"
-    side = (dim.where(F.col(dim_key).isNotNull())
-            .groupBy(F.col(dim_key).alias(tmp_key))
+    key = f"__{out}_key"
+    side = (dim.where(F.col(dim_key).isNotNull()).groupBy(F.col(dim_key).alias(key))
             .agg(F.min(dim_value).alias(out)))
-    return (df.withColumn(tmp_key, key_expr)
-            .join(side, tmp_key, "left")
-            .drop(tmp_key))
+    return df.withColumn(key, key_expr).join(side, key, "left").drop(key)

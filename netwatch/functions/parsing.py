@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An int token: optional sign then ASCII digits, nothing else (no spaces, no point).
-INT_TOKEN = r"^[+-]?[0-9]+$"
+INT_TOKEN = r"^[+-]?[0-9]+\z"
 # A rate token: a decimal number with optional fraction or a bare fraction and
 # an optional exponent, surrounded by optional spaces, tabs or carriage returns.
-RATE_TOKEN = r"^[ \t\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r]*$"
+RATE_TOKEN = r"^[ \t\r]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r]*\z"
 RATE_PADDING = " \t\r"
 
 DOUBLE_MAX = 1.7976931348623157e308

@@ -23,8 +23,8 @@ from pyspark.ml.feature import PCA, PCAModel, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from netwatch.session import checkpointed
 
-from netwatch.functions.lookup import MAX_LITERAL_ROWS
 
 PCA_K = 9
 CLUSTERS = 2
@@ -97,12 +97,10 @@ def sum_of_squares(cols: list[str], center: list[float]) -> Column:
 
 
 def group_means(df: DataFrame, group: str, cols: list[str]) -> dict:
-    """Mean vector and row count per group (the group count must be model-sized)."""
+    """Mean vector and row count per group (one row for each attack family reaches the driver)."""
     rows = (df.groupBy(group).agg(F.count(F.lit(1)).alias("__n"),
                                   *[F.avg(F.col(c).cast("double")).alias(c) for c in cols])
-            .limit(MAX_LITERAL_ROWS + 1).collect())
-    if len(rows) > MAX_LITERAL_ROWS:
-        raise ValueError("too many groups to hold their centres")
+            .collect())
     return {r[group]: (int(r["__n"]), [float(r[c]) for c in cols]) for r in rows}
 
 
@@ -170,13 +168,8 @@ def centroid_table(spark, model: KMeansModel, cluster: str = "cluster") -> DataF
 
 
 def attach_centroids(assigned: DataFrame, centers: DataFrame, cluster: str = "cluster") -> DataFrame:
-    """Left join each assigned row with its cluster's centre.
-
-    The centre table has one row per cluster; it is broadcast only after its
-    row count is checked, otherwise the join is left to adaptive execution.
-    """
-    small = centers.limit(MAX_LITERAL_ROWS + 1).count() <= MAX_LITERAL_ROWS
-    return assigned.join(F.broadcast(centers) if small else centers, cluster, "left")
+    """Left join each assigned row with its cluster's centre."""
+    return assigned.join(centers, cluster, "left")
 
 
 @dataclass
@@ -228,6 +221,6 @@ def rank_anomalies(vectors: DataFrame, is_normal: str = "is_normal", k: int = 10
     scored = distance_to_assigned(model.assigned, "pca_arr", "cluster", model.centers, "distance")
     order = [F.col("distance").desc()] + [F.col(c).asc_nulls_first() for c in (tie_break or [])]
     keep = [c for c in vectors.columns if c != features]
-    top = top_k(scored, order, k).select("rank", "cluster", "distance", *keep).checkpoint(eager=True)
+    top = top_k(scored, order, k).select("rank", "cluster", "distance", *keep).transform(checkpointed)
     model.release()
     return top

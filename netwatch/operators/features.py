@@ -26,8 +26,6 @@ from netwatch.schema import CATEGORICAL_COLUMNS, FEATURE_INPUTS, INDEXED_COLUMNS
 LABEL_INPUT = "attack"
 LABEL_OUTPUT = "label"
 FEATURES = "features"
-# A vocabulary larger than this is not a categorical column; refuse to collect it.
-MAX_VOCABULARY = 100_000
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,10 +57,8 @@ def vocabularies(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def collect_vocabularies(vocab: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Ordered label lists per column (model-sized; bounded by ``MAX_VOCABULARY``)."""
-    rows = vocab.select("column", "value", "index").limit(MAX_VOCABULARY * len(columns) + 1).collect()
-    if len(rows) > MAX_VOCABULARY * len(columns):
-        raise ValueError("vocabulary too large for a categorical feature")
+    """Ordered label lists per column (the vocabulary is the fitted model)."""
+    rows = vocab.select("column", "value", "index").collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in sorted(rows, key=lambda r: (r["column"], r["index"])):
         out[r["column"]].append(r["value"])

@@ -110,7 +110,7 @@ def payload_text(binary: Column) -> Column:
 
 def _decode_schema() -> str:
     """from_json schema: ints and rates typed; the strings kept as variants to check their JSON type."""
-    return ", ".join(f"`{n}` {'variant' if t == 'string' else t}" for n, t in RECORD_FIELDS)
+    return ", ".join(f"`{n}`: {'variant' if t == 'string' else t}" for n, t in RECORD_FIELDS)
 
 
 _EXPECTED = {"int": "a 32-bit JSON integer", "double": "a finite JSON number", "string": "a JSON string"}
@@ -119,11 +119,16 @@ _EXPECTED = {"int": "a 32-bit JSON integer", "double": "a finite JSON number", "
 def _typed_message_fields(messages: DataFrame, value: str, keep: list[str]) -> DataFrame:
     """``keep``, ``payload`` and the 41 strictly typed fields (null where a field fails)."""
     df = messages.select(*keep, utf8_text(F.col(value)).alias("payload"))
-    parsed = F.from_json(F.col("payload"), _decode_schema())
+    # The payload is read as the only item of an array with a member behind it, so text after the object, a second
+    # object or a cut-off one leaves the array's length or that member wrong.
+    wrapped = F.concat(F.lit('{"r":['), F.col("payload"), F.lit('],"z":1}'))
+    parsed = F.from_json(wrapped, f"r array<struct<{_decode_schema()}>>, z int", {"allowSingleQuotes": "false"})
     # inline() emits the struct's fields as columns from a single parse; reading
     # fields off the struct directly would let the optimizer split it into one
     # JSON parse per field.
     df = df.select(*keep, "payload", F.inline_outer(F.array(parsed)))
+    alone = F.when((F.size("r") == 1) & (F.col("z") == 1), F.col("r"))
+    df = df.select(*keep, "payload", F.inline_outer(alone))
     typed = []
     for name, typ in RECORD_FIELDS:
         v = F.col(name)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netwatch.functions.taxonomy import CATEGORY_ORDER, NORMAL_CATEGORY, category_descriptions
+from netwatch.session import checkpointed
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def threat_report(categorised: DataFrame, taxonomy: DataFrame) -> DataFrame:
     at most one row per (family, signature) -- are checkpointed once, so the
     big input is scanned a single time for all three sections.
     """
-    return threat_report_from_counts(signature_counts(categorised).checkpoint(eager=True), taxonomy)
+    return threat_report_from_counts(signature_counts(categorised).transform(checkpointed), taxonomy)
 
 
 def threat_report_from_counts(sig_counts: DataFrame, taxonomy: DataFrame) -> DataFrame:

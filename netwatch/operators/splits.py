@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netwatch.schema import RECORD_COLUMNS
+from netwatch.session import checkpointed
 
 TWO_POW_63 = float(2 ** 63)
 
@@ -75,7 +76,7 @@ def rank_in_order(df: DataFrame, cols: list[str] | None = None, num_partitions:
                .sortWithinPartitions(*order_columns(cols), F.col("__salt"))
                .withColumn("__part", F.spark_partition_id())
                .withColumn("__mono", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = ordered.transform(checkpointed)
     counts = (ordered.groupBy("__part")
               .agg(F.count(F.lit(1)).alias("__n"), F.min("__mono").alias("__first")))
     w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,6 +18,7 @@ from netwatch.operators import anomaly as A
 from netwatch.operators import features as FE
 from netwatch.plans.training_data import kept_rows
 from netwatch.schema import LABELLED_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS
+from netwatch.session import checkpointed
 from netwatch.sources.tables import Tables
 
 NORMAL_LABEL = "normal"
@@ -51,7 +52,7 @@ def normal_traffic_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Two clusters of the projected normal traffic: centre, size and cost."""
     m = normal_model(spark, folder)
     normal = m.assigned.where(F.col("is_normal"))
-    summary = A.kmeans_summary(normal, m.centers, "pca_arr", "cluster").checkpoint(eager=True)
+    summary = A.kmeans_summary(normal, m.centers, "pca_arr", "cluster").transform(checkpointed)
     m.release()
     return summary
 
@@ -81,7 +82,7 @@ def cluster_label_contingency(spark: SparkSession, folder: str) -> DataFrame:
     m = normal_model(spark, folder)
     counts = (m.assigned.groupBy("cluster", anomaly_status().alias("status"))
               .agg(F.count(F.lit(1)).alias("count")))
-    first = counts.orderBy("cluster", "status").limit(10).checkpoint(eager=True)
+    first = counts.orderBy("cluster", "status").limit(10).transform(checkpointed)
     m.release()
     return first
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from netwatch.functions.taxonomy import categorise
 from netwatch.operators import batches as B
 from netwatch.operators.report import threat_report
-from netwatch.session import path_exists, run_dir
+from netwatch.session import checkpointed, path_exists, run_dir
 from netwatch.sources.tables import Tables
 
 LOG_SCHEMA = "run_id bigint, batch_id bigint, archived_at timestamp"
@@ -46,7 +46,7 @@ def archive_run(spark: SparkSession, lines: DataFrame, commits: DataFrame, root:
     """
     log = read_log(spark, root)
     run_id = log.agg(F.coalesce(F.max("run_id"), F.lit(0))).collect()[0][0] + 1
-    fresh = B.new_batch_ids(commits, log).checkpoint(eager=True)
+    fresh = B.new_batch_ids(commits, log).transform(checkpointed)
     preds = B.predictions_of_batches(lines, commits, fresh)
     B.write_archive(preds, f"{root}/predictions")
     archived = read_archive(spark, root).join(fresh, "batch_id", "left_semi")

@@ -22,7 +22,7 @@ from netwatch.operators.report import percent_of, report_categories
 from netwatch.operators.splits import assign_split
 from netwatch.operators.validate import complete
 from netwatch.plans.training_data import ROW_KEY, SPLIT_SEED, TEST_FRACTION, labelled_with_key
-from netwatch.session import path_exists, run_dir, stable_dir
+from netwatch.session import checkpointed, path_exists, run_dir, stable_dir
 from netwatch.sources.tables import Tables
 
 BUNDLE_VERSION = "v2"
@@ -143,7 +143,7 @@ def log_traffic_threat_summary(spark: SparkSession, folder: str) -> DataFrame:
     scored = C.score(bundle, accepted_log_records(spark, folder))
     named = C.with_predicted_signature(scored, FE.label_vocabulary(bundle))
     fam = with_category(named, "signature", t.attack_taxonomy, "category")
-    counts = fam.groupBy("category").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    counts = fam.groupBy("category").agg(F.count(F.lit(1)).alias("n")).transform(checkpointed)
     totals = counts.agg(F.sum("n").alias("total"),
                         F.sum(F.when(F.col("category") == NORMAL_CATEGORY, F.col("n"))).alias("normal"))
     share = percent_of(F.coalesce(F.col("total"), F.lit(0)) - F.coalesce(F.col("normal"), F.lit(0)),

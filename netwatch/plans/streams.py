@@ -56,6 +56,6 @@ def windowed_attack_share(spark: SparkSession, folder: str, width_seconds: int =
 
 
 def attack_share_alarm(spark: SparkSession, folder: str, width_seconds: int = W.DEFAULT_WIDTH_SECONDS,
-                       threshold_percent: float = 60.0, min_messages: int = 20) -> DataFrame:
+                       threshold_percent: float = 60.0, min_messages: int = 1) -> DataFrame:
     """Windows whose attack share crosses the threshold, with the windows where the alarm turns on."""
     return W.alarms(_window_totals(spark, folder, width_seconds), threshold_percent, min_messages)

@@ -17,7 +17,7 @@ from netwatch.operators.report import percent_of
 from netwatch.operators.splits import assign_split
 from netwatch.operators.validate import complete_records
 from netwatch.schema import CATEGORICAL_COLUMNS, LABELLED_COLUMNS
-from netwatch.session import run_dir
+from netwatch.session import checkpointed, run_dir
 from netwatch.sources.tables import Tables
 
 SPLIT_SEED = 42
@@ -28,7 +28,7 @@ ROW_KEY = ["__file", "__row"]
 def labelled_with_key(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled connections plus a stable row key (file and row position in it)."""
     recs = Tables(spark, folder).conn_records
-    return recs.select(*LABELLED_COLUMNS, F.col("_metadata.file_path").alias("__file"),
+    return recs.select(*LABELLED_COLUMNS, F.col("_metadata.file_name").alias("__file"),
                        F.col("_metadata.row_index").alias("__row"))
 
 
@@ -45,7 +45,7 @@ def label_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     small per-label table is checkpointed and everything else derives from it.
     """
     per_label = (kept_rows(spark, folder).groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
-                 .checkpoint(eager=True))
+                 .transform(checkpointed))
     named = per_label.where(F.col("attack").isNotNull())
     ranked = FE.rank_vocabulary(named.select(F.lit(FE.LABEL_INPUT).alias("column"),
                                              F.col("attack").alias("value"), "count"))
@@ -68,7 +68,7 @@ def training_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def fit_serving_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the label-free feature stages on all rows; return their vocabularies."""
     recs = Tables(spark, folder).conn_records
-    vocab = FE.vocabularies(recs, CATEGORICAL_COLUMNS).checkpoint(eager=True)
+    vocab = FE.vocabularies(recs, CATEGORICAL_COLUMNS).transform(checkpointed)
     labels = FE.collect_vocabularies(vocab, CATEGORICAL_COLUMNS)
     from pyspark.ml import PipelineModel
     stages = PipelineModel(stages=[*FE.category_indexers(labels), FE.assembler()])
@@ -111,7 +111,7 @@ def training_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (family, signature) of the labelled connections, with their share."""
     t = Tables(spark, folder)
     counts = (t.conn_records.groupBy("attack").agg(F.count(F.lit(1)).alias("count"))
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     counts = _with_family(counts, t.attack_taxonomy)
     total = counts.agg(F.sum("count").cast("double")).scalar()
     return counts.select("category", "attack", "count",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins from
 # runtime sizes and splits skewed shuffle partitions; UTC keeps timestamps
@@ -23,6 +23,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,6 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed now and kept in the shared working folder."""
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared working folder for one run."""
     return f"{shared_dir(spark)}/netwatch/{name}-{uuid.uuid4().hex[:12]}"

@@ -11,7 +11,7 @@ recompute at any time.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,17 +70,16 @@ def window_totals(spark: SparkSession, partials: str, width_seconds: int = DEFAU
         (F.try_divide(F.col("attacks").cast("double"), F.col("messages").cast("double")) * 100).alias("attack_percent"))
 
 
-def alarms(totals: DataFrame, threshold_percent: float = 60.0, min_messages: int = 20) -> DataFrame:
+def alarms(totals: DataFrame, threshold_percent: float = 60.0, min_messages: int = 1) -> DataFrame:
     """Flag windows whose attack share reaches ``threshold_percent``.
 
     ``alarm`` is true when the window has at least ``min_messages`` messages and
     its share is at or above the threshold; ``raised`` marks the windows where
-    the alarm turns on (the previous window was quiet or absent).  The window
-    series is short (one row per window), so a single ordered window pass over
-    it is cheap.
+    the alarm turns on, because the window that ends where this one starts was
+    quiet or absent.
     """
     alarm = (F.col("messages") >= F.lit(min_messages)) & (F.col("attack_percent") >= F.lit(threshold_percent))
-    w = Window.orderBy("window_start")
     flagged = totals.withColumn("alarm", alarm)
-    prev = F.lag("alarm").over(w)
-    return flagged.withColumn("raised", F.col("alarm") & ~F.coalesce(prev, F.lit(False)))
+    before = flagged.select(F.col("window_end").alias("window_start"), F.col("alarm").alias("__before"))
+    return (flagged.join(before, "window_start", "left")
+            .withColumn("raised", F.col("alarm") & ~F.coalesce("__before", F.lit(False))).drop("__before"))
