@@ -16,6 +16,11 @@ symmetric difference by a ninth of the two sizes together.
 3. *Verify.* Documents that share a part are candidates.  Their sets are
    compared, first each document with one partner, then only the pairs that no
    link connects yet.
+4. *Crowds.* Where many documents share a part, each first meets two of the
+   others.  If links leave such a crowd in more than one piece, its members are
+   compared in blocks by bit sketches: every shingle flips one bit, so the bits
+   that differ are no more than the shingles that do.  Pairs of different pieces
+   that pass are verified too, so no link is lost.
 
 Documents with equal sets are linked without a sketch.  Null texts and texts
 without a word have no shingles and link with nothing.  Rows that share an id
@@ -28,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +43,8 @@ from netwatch.session import run_dir
 
 WORDS = 5  # words in a shingle
 SMALL_GROUP = 12  # documents of a part among which every pair is a candidate
+BLOCK = 512  # documents of a crowd that are compared with as many others at a time
+MOST_BITS = 1 << 16  # of a bit sketch
 HELD_KEYS = 2_000_000  # sketch parts a task gathers before it sends them, 16 bytes each
 
 
@@ -75,6 +83,16 @@ def _digests(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([s[starts[1:]] - s[starts[:-1]] for s in sums], axis=1)
 
 
+def bit_sketches(hashes: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """Bits flipped by the shingles of each set: two to four for each shingle, from 64 to ``MOST_BITS``, a power of two."""
+    sizes = np.diff(starts)
+    bits = np.clip(2 ** np.ceil(np.log2(np.maximum(2 * sizes, 1))), 64, MOST_BITS).astype(np.int64)
+    base = np.concatenate([[0], np.cumsum(bits)])
+    places = np.repeat(base[:-1], sizes) + (hashes & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flipped = np.packbits((np.bincount(places, minlength=base[-1]) & 1).astype(np.uint8))
+    return [flipped[i:j].tobytes() for i, j in zip(base // 8, base[1:] // 8, strict=False)]
+
+
 def text_parts(batches: Iterator[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Batches cut so that one holds about so many bytes of text, or one text."""
     for batch in batches:
@@ -90,8 +108,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches):
         hashes, starts = shingle_sets(part.column(1))
         digests = _digests(hashes, starts).view(np.int64)
-        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(starts)), pa.array(digests[:, 0]), pa.array(digests[:, 1])],
-                                         names=["doc_id", "n_shingles", "digest_a", "digest_b"])
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(starts)), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
+                                          pa.array(bit_sketches(hashes, starts), pa.binary())],
+                                         names=["doc_id", "n_shingles", "digest_a", "digest_b", "bits"])
 
 
 def sketch_keys(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,36 +181,76 @@ def _send(buckets: int):
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs (smaller id first) of the documents that share a key.
+def _meet(small: int):
+    """Candidate pairs (smaller id first) of the documents that share a key, and the crowds.
 
-    Small groups give every pair. In larger ones each document is paired with the first of the group and with the
-    one before it, so the pairs grow with the group and not with its square.
+    Groups up to ``small`` give every pair. In larger ones each document is paired with the first of the group and with
+    the one before it, so the pairs grow with the group and not with its square; the members of such a crowd follow as
+    rows of its key, the document and the number of blocks to compare them in, once for all keys with the same members.
     """
-    keys, docs = [], []
-    for batch in batches:
-        keys += [np.frombuffer(k, dtype=np.uint64) for k in batch.column(1).to_pylist()]
-        docs += [np.frombuffer(d, dtype=np.int64) for d in batch.column(2).to_pylist()]
-    if not keys:
-        return
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(keys)))
-    first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-    at = np.arange(len(keys))
-    pairs = [(docs[first[m]], docs[m]) for m in [np.flatnonzero(at > first)]]
-    for gap in range(1, SMALL_GROUP):
-        m = np.flatnonzero((at - gap > first) & ((size <= SMALL_GROUP) | (gap == 1)))
-        pairs.append((docs[m - gap], docs[m]))
-    a, b = map(np.concatenate, zip(*pairs, strict=True))
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
-    fresh = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[:len(a)] & (a != b)
-    a, b = a[fresh], b[fresh]
-    for i in range(0, len(a), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(a[i:i + 100_000]), pa.array(b[i:i + 100_000])], names=["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs = [], []
+        for batch in batches:
+            keys += [np.frombuffer(k, dtype=np.uint64) for k in batch.column(1).to_pylist()]
+            docs += [np.frombuffer(d, dtype=np.int64) for d in batch.column(2).to_pylist()]
+        if not keys:
+            return
+        keys, docs = np.concatenate(keys), np.concatenate(docs)
+        order = np.lexsort((docs, keys))
+        keys, docs = keys[order], docs[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        at = np.arange(len(keys))
+        pairs = [(docs[first[m]], docs[m]) for m in [np.flatnonzero(at > first)]]
+        for gap in range(1, max(small, 2)):
+            m = np.flatnonzero((at - gap > first) & ((size <= small) | (gap == 1)))
+            pairs.append((docs[m - gap], docs[m]))
+        a, b = map(np.concatenate, zip(*pairs, strict=True))
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        fresh = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])[:len(a)] & (a != b)
+        a, b = a[fresh], b[fresh]
+        for i in range(0, len(a), 100_000):
+            part = slice(i, i + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(a[part]), pa.array(b[part]), pa.array(np.zeros(len(a[part]), dtype=np.int64))],
+                                             names=["a", "b", "blocks"])
+        seen = set()
+        for start, count in zip(starts[sizes > max(small, 3)], sizes[sizes > max(small, 3)], strict=True):
+            members = docs[start:start + count]
+            if (digest := xxhash.xxh3_128_digest(members.tobytes())) not in seen:
+                seen.add(digest)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(keys[start:start + 1].view(np.int64), count)), pa.array(members),
+                     pa.array(np.full(count, -(-count // BLOCK)))], names=["a", "b", "blocks"])
+
+    return run
+
+
+def may_link(nodes: np.ndarray, pieces: np.ndarray, sizes: np.ndarray, bits: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets from different pieces whose sizes and bit sketches allow a link."""
+    order = np.argsort(sizes, kind="stable")
+    nodes, pieces, sizes = nodes[order], pieces[order], sizes[order]
+    sketches = [np.frombuffer(bits[i], dtype=np.uint64) for i in order]
+    widths = np.array([len(s) for s in sketches])
+    left, right = [], []
+    for width in np.unique(widths).tolist():
+        # Sets of this width meet each other and those of the next one, whose sketches are folded in half.
+        low, same, high = (int(np.searchsorted(widths, w, side=s)) for w, s in ((width, "left"), (width, "right"), (2 * width, "right")))
+        table = np.stack([s if len(s) == width else s[:width] ^ s[width:] for s in sketches[low:high]])
+        for i in range(low, same):
+            upto = min(high, int(np.searchsorted(sizes, sizes[i] * 5 // 4, side="right")))
+            others = i + 1 + np.flatnonzero(pieces[i + 1:upto] != pieces[i])
+            apart = np.bitwise_count(table[others - low] ^ table[i - low]).sum(axis=1, dtype=np.int64)
+            others = others[9 * apart <= sizes[others] + sizes[i]]
+            left.append(np.full(len(others), nodes[i]))
+            right.append(nodes[others])
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _compare_block(block: pa.Table) -> pa.Table:
+    a, b = may_link(*(block.column(c).to_numpy() for c in ("node", "piece", "n_shingles")), block.column("bits").to_pylist())
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,8 +270,11 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def link_near_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of every document."""
+def link_near_copies(docs: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of every document.
+
+    ``small_group`` decides only where candidates are paired at once and where by way of a crowd.
+    """
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "near-copies")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
 
@@ -220,17 +282,17 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    described = keep(rows.mapInArrow(_describe, "doc_id long, n_shingles long, digest_a long, digest_b long"), "described")
+    described = keep(rows.mapInArrow(_describe, "doc_id long, n_shingles long, digest_a long, digest_b long, bits binary"), "described")
     same = ["n_shingles", "digest_a", "digest_b"]
     classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
     known = keep(described.join(classes, same, "left").select("doc_id", "n_shingles", "node"), "classes")
     node_of = known.where("node is not null").select("doc_id", "node").distinct()
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    met = (rows.mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
-           .mapInArrow(_meet, "a long, b long").distinct())
+    met = keep(rows.mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
+               .mapInArrow(_meet(small_group), "a long, b long, blocks long"), "met")
     left, right = (node_of.select(F.col("doc_id").alias(c), F.col("node").alias(f"node_{c}")) for c in "ab")
-    pairs = keep(met.join(left, "a").join(right, "b").where("node_a <> node_b")
+    pairs = keep(met.where("blocks = 0").select("a", "b").distinct().join(left, "a").join(right, "b").where("node_a <> node_b")
                  .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -246,6 +308,23 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     apart = (pairs.join(x, "a", "left").join(y, "b", "left")
              .where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b"))
     links = keep(links.unionByName(verify(apart)), "links")
-    found = connect(links)
+    found = keep(connect(links), "components")
+
+    crowds = (met.where("blocks > 0").select(F.col("a").alias("crowd"), F.col("b").alias("doc_id"), "blocks")
+              .join(node_of, "doc_id").join(found, "node", "left")
+              .select("crowd", "blocks", "node", F.coalesce("component", "node").alias("piece")).distinct())
+    split = crowds.groupBy("crowd").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low < high")
+    split = keep(crowds.join(split.select("crowd"), "crowd"), "crowds")
+    if not split.isEmpty():
+        block, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+        near = (split.join(described.select(F.col("doc_id").alias("node"), "n_shingles", "bits"), "node")
+                .select("*", block.alias("block"), other.alias("other"))
+                .groupBy("crowd", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(_compare_block, "a long, b long"))
+        near = keep(near.distinct(), "near")
+        wanted = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+        sets = keep(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, items binary"), "crowd-sets")
+        more = keep(verify(near), "crowd-links")
+        if not more.isEmpty():
+            found = connect(links.unionByName(more))
     return known.join(found, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))

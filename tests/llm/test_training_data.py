@@ -66,7 +66,8 @@ def test_fingerprint_code_round_trip():
         assert np.array_equal(exact_dedup.decode_sorted(exact_dedup.encode_sorted(values)), values)
 
 
-def test_near_copies(docs, empty, texts):
+def near_copy_components(texts):
+    """Set sizes and components by comparing every pair."""
     sets = {}
     for i, t in texts.items():
         w = words(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
@@ -80,11 +81,43 @@ def test_near_copies(docs, empty, texts):
                     component[i] = min(component[i], component[j])
         if before == component:
             break
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def test_near_copies(docs, empty, texts):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_near_copies(docs).collect()}
-    assert got == {i: (len(s), component[i]) for i, s in sets.items()}
+    assert got == near_copy_components(texts)
     assert jaccard_join.link_near_copies(empty).count() == 0
 
 
+def test_near_copies_in_crowds(spark):
+    """Variants of one text link only if they changed the same places, and share nothing that the others lack."""
+    rng = np.random.default_rng(3)
+    base, variants = [f"w{i}" for i in range(150)], {}
+    for i in range(80):
+        changed = list(base)
+        for at in rng.choice(range(20, 140, 20), 3, replace=False):
+            changed[at] = f"own{i}"
+        variants[i] = " ".join(changed)
+    want = near_copy_components(variants)
+    assert len({c for _, c in want.values()}) == 20
+    frame = spark.createDataFrame(list(variants.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_near_copies(frame, small_group=1).collect()}
+    assert got == want
+
+
+def test_bit_sketches_bound_the_difference():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (1, 40, 50, 60, 130)]
+    near = [s[rng.random(len(s)) > 0.05] for s in sets[1:]]
+    every = sets + near
+    starts = np.concatenate([[0], np.cumsum([len(s) for s in every])])
+    nodes = np.arange(len(every))
+    found = set(zip(*(x.tolist() for x in jaccard_join.may_link(
+        nodes, nodes, np.diff(starts), jaccard_join.bit_sketches(np.concatenate(every), starts))), strict=True))
+    assert {frozenset((i + 1, i + len(sets))) for i in range(len(near))} <= set(map(frozenset, found))
+
+
 def test_repeated_passages(docs, empty, texts):
     first = {}
     for i, t in texts.items():
