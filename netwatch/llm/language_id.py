@@ -95,19 +95,16 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Lan
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()  # one row per language
     share = F.coalesce(*[F.when(F.col("lang") == r["lang"], min(1.0, sample / r["n"])) for r in sizes], F.lit(0.0))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+    languages = sorted(r["lang"] for r in sizes)
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"in_{i}") for i, lang in enumerate(languages)]
     counts = (rows.where(drawn & F.col("text").isNotNull()).select("lang", "text")
               .mapInArrow(_count, "lang string, is_word boolean, term string, n long")
-              .groupBy("is_word", "term").agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("by"))).persist()
-    languages = sorted(r["lang"] for r in sizes)
-    column = {lang: i for i, lang in enumerate(languages)}
+              .groupBy("is_word", "term").agg(F.sum("n").alias("all"), *by_language)).persist()
 
     def table(is_word: bool) -> tuple[dict[str, int], np.ndarray]:
-        top = counts.where(F.col("is_word") == is_word).orderBy(F.desc("all"), "term").limit(MOST_TERMS).collect()
-        seen = np.full((len(top), len(languages)), 0.5)
-        for i, row in enumerate(top):
-            for lang, n in row["by"]:
-                seen[i, column[lang]] += n
-        return {r["term"]: i for i, r in enumerate(top)}, np.log(seen / seen.sum(axis=0)) if top else seen
+        top = counts.where(F.col("is_word") == is_word).orderBy(F.desc("all"), "term").limit(MOST_TERMS).drop("is_word", "all").toArrow()
+        seen = np.array([c.to_numpy() for c in top.columns[1:]], dtype=float).reshape(len(languages), top.num_rows).T + 0.5
+        return {term: i for i, term in enumerate(top.column(0).to_pylist())}, np.log(seen / seen.sum(axis=0)) if len(seen) else seen
 
     words, word_scores = table(True)
     grams, gram_scores = table(False)
