@@ -59,7 +59,8 @@ def merge_log(log: DataFrame, commits: DataFrame, run_id: Column | int | None =
 
 def predictions_of_batches(lines: DataFrame, commits: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Committed predictions of the given batches: ``batch_id, file_path, line_no, prediction``."""
-    return committed_predictions(lines, commits).join(batch_ids, "batch_id", "left_semi")
+    batch_of_file = commits.groupBy("file_path").agg(F.min("batch_id").alias("batch_id"))
+    return committed_predictions(lines, batch_of_file.join(batch_ids, "batch_id", "left_semi"))
 
 
 def write_archive(preds: DataFrame, archive_path: str) -> None:

@@ -10,9 +10,9 @@ from netwatch.operators.ingest import (accepted_lines, decode_messages, encode_r
                                        quarantine_log_lines, valid_records)
 from netwatch.schema import RECORD_COLUMNS, RECORD_FIELDS
 
-# A valid line with 42 tokens: the trailing label is ignored.
-VALID = ("0,tcp,http,SF,181,5450,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,8,8,0.00,0.00,0.00,0.00,1.00,"
-         "0.00,0.00,9,9,1.00,0.00,0.11,0.00,0.00,0.00,0.00,0.00,normal")
+# A valid line with 42 tokens, made up for the test: the trailing label is ignored.
+VALID = ("12,udp,lookup,OK,640,2075,0,0,1,0,0,1,2,0,0,0,0,3,0,0,0,0,4,6,0.00,0.25,0.50,0.00,0.75,"
+         "0.10,0.00,31,17,0.60,0.05,0.35,0.00,0.20,0.00,0.15,0.00,normal")
 TOKENS = VALID.split(",")
 
 
@@ -26,7 +26,7 @@ def _line(**changes) -> str:
 # Made-up log lines for the test, several deliberately malformed.
 CASES = [
     ("valid", VALID, True),
-    ("junk", "invalid data", False),
+    ("junk", "a line without any comma", False),
     ("empty", "", False),
     ("overflow", _line(src_bytes="2147483648"), False),
     ("41 tokens", ",".join(TOKENS[:41]), True),
@@ -55,13 +55,13 @@ def test_parser_accepts_and_rejects(spark):
         r = rows[i]
         assert (r["error"] is None) == ok, (name, r["error"])
         if ok:
-            assert r["protocol_type"] == "tcp"
+            assert r["protocol_type"] == "udp"
         else:
             assert all(r[c] is None for c in RECORD_COLUMNS), name
             assert r["error"], name
     valid = rows[0]
-    assert valid["duration"] == 0 and valid["service"] == "http" and valid["src_bytes"] == 181
-    assert valid["dst_bytes"] == 5450 and valid["dst_host_same_src_port_rate"] == 0.11
+    assert valid["duration"] == 12 and valid["service"] == "lookup" and valid["src_bytes"] == 640
+    assert valid["dst_bytes"] == 2075 and valid["dst_host_same_src_port_rate"] == 0.35
     assert rows[7]["duration"] == -5 and rows[7]["hot"] == 5
     assert rows[8]["serror_rate"] == 0.5 and rows[9]["serror_rate"] == 0.25
     assert rows[11]["service"] == ""
@@ -72,7 +72,7 @@ def test_accepted_and_quarantine_partition_the_input(spark):
     accepted = {r["line_no"] for r in accepted_lines(df).collect()}
     bad = {r["line_no"]: r for r in quarantine_log_lines(df).collect()}
     assert accepted.isdisjoint(bad) and len(accepted) + len(bad) == len(CASES)
-    assert bad[1]["value"] == "invalid data" and bad[1]["reason"]
+    assert bad[1]["value"] == "a line without any comma" and bad[1]["reason"]
 
 
 def _record() -> dict:
@@ -93,16 +93,16 @@ def test_decode_strictness(spark):
         "missing": json.dumps({k: v for k, v in good.items() if k != "flag"}),
         "null field": json.dumps({**good, "hot": None}),
         "float int": json.dumps({**good, "duration": 1.5}),
-        "whole float int": json.dumps(good).replace('"duration": 0', '"duration": 0.0'),
-        "string number": json.dumps({**good, "src_bytes": "181"}),
+        "whole float int": json.dumps(good).replace('"duration": 12', '"duration": 12.0'),
+        "string number": json.dumps({**good, "src_bytes": "640"}),
         "number string": json.dumps({**good, "service": 5}),
         "bool": json.dumps({**good, "land": True}),
         "nan": json.dumps(good).replace('"serror_rate": 0.0', '"serror_rate": NaN'),
         "overflow": json.dumps({**good, "duration": 2147483648}),
         "truncated": json.dumps(good)[:-20],
-        "plain": "Message",
+        "plain": "only words",
         "empty": "",
-        "foreign": json.dumps({"subscriberId": "s1", "srcIP": "10.0.0.1", "txBytes": 5}),
+        "foreign": json.dumps({"sensor": "t-7", "reading": 21.5}),
         "array": json.dumps([good]),
     }
     names = list(variants)

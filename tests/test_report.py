@@ -9,8 +9,8 @@ LABELS = ["normal", "neptune", "satan", "ipsweep", "portsweep", "smurf", "nmap",
           "warezclient", "pod", "guess_passwd", "buffer_overflow", "warezmaster", "land", "imap",
           "rootkit", "loadmodule", "ftp_write", "multihop", "phf", "perl", "spy"]
 
-# 20 predictions: 11 normal, 3 neptune, 1 back, 2 guess_passwd, 3 outside the label list.
-PREDICTIONS = [0.0] * 11 + [1.0] * 3 + [7.0] + [11.0] * 2 + [23.0] * 3
+# 16 predictions made up for the test: 5 normal, 4 smurf, 2 satan, 1 warezclient, 1 buffer_overflow, 3 outside the list.
+PREDICTIONS = [0.0] * 5 + [5.0] * 4 + [2.0] * 2 + [9.0, 12.0] + [30.0] * 3
 
 
 def _categorised(spark, values):
@@ -19,16 +19,16 @@ def _categorised(spark, values):
     return categorise(preds, labels, taxonomy_frame(spark))
 
 
-def test_twenty_row_table(spark):
+def test_small_table(spark):
     cat = _categorised(spark, PREDICTIONS)
     dist = {r["category"]: r["count"] for r in R.category_distribution(cat).collect()}
-    assert dist == {"probe": 0, "dos": 4, "r2l": 2, "u2r": 0, "normal": 11, "Unknown": 3}
+    assert dist == {"probe": 2, "dos": 4, "r2l": 1, "u2r": 1, "normal": 5, "Unknown": 3}
     sigs = R.signature_distribution(cat, taxonomy_frame(spark)).collect()
     assert len(sigs) == 23
-    assert sorted(r["count"] for r in sigs if r["count"]) == [1, 2, 3, 3]
+    assert sorted(r["count"] for r in sigs if r["count"]) == [1, 1, 2, 3, 4]
     share = R.attack_percentage(cat).collect()[0]
-    assert (share["total"], share["normal"]) == (20, 11)
-    assert f"{share['attack_percent']:.2f}" == "45.00"
+    assert (share["total"], share["normal"]) == (16, 5)
+    assert f"{share['attack_percent']:.2f}" == "68.75"
 
 
 def test_odd_predictions(spark):
