@@ -122,9 +122,10 @@ def score_log_lines_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_and_reload_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the bundle, load it back, and score accepted log lines with both."""
-    bundle = saved_bundle(spark, folder)
-    path = run_dir(spark, "bundle-copy")
+    """Train a bundle, save it, load it back, and score accepted log lines with both."""
+    run = train_run(spark, folder, C.FOREST)
+    bundle, path = run.bundle, run_dir(spark, "bundle-copy")
+    run.release()
     C.save_bundle(bundle, path)
     reloaded = C.load_bundle(path)
     records = accepted_log_records(spark, folder)
