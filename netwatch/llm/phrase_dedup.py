@@ -7,7 +7,9 @@ also starts in a document with a smaller id; the first document keeps it.
    equal windows have equal anchors.  Only anchors are exchanged, about one for
    every five words, and those of two documents or more mark recurring passages.
 2. *Confirm.* Passages around recurring anchors are gathered by anchor, each
-   distinct one once, and their windows are compared word by word.
+   distinct one once, and their windows are compared word by word.  Around an
+   anchor with very many words each window stands alone and goes by its own
+   hash, since only equal windows need to meet.
 3. *Locate.* Each shard of anchors compiles its recurring windows into automata
    and streams its passages through them, which yields the first document of
    every window.  Documents then lose the words that a window of an earlier
@@ -40,7 +42,8 @@ RUN = 5  # words in an anchor
 HELD = 2_000_000  # anchors a task gathers before it sends them, 16 bytes each
 FIRST_LETTER = 0xE000  # from here on every code point is a character
 WORD = re.compile(rb"[^ \t\n\x0b\f\r]+[ \t\n\x0b\f\r]*")
-AUTOMATON = 50_000  # passages from which an automaton is compiled at a time, about 100 MB
+AUTOMATON = 800_000  # words from which an automaton is compiled at a time, about 100 MB
+BUSY = 200_000  # words around an anchor from which its windows part; with AUTOMATON, fewer than there are letters
 
 
 def anchors(words: np.ndarray) -> np.ndarray:
@@ -134,7 +137,20 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [b" ".join(raw[a:b].split()) for a, b in zip(starts[first], ends[last], strict=True)]
         yield pa.RecordBatch.from_arrays(
             [part.column(0).take(pa.array(owner[cuts[chosen]])), pa.array(first - places[owner[cuts[chosen]]]),
-             pa.array(keys[cuts[chosen]].view(np.int64)), pa.array(texts, pa.binary())], names=["doc_id", "at", "anchor", "passage"])
+             pa.array(keys[cuts[chosen]].view(np.int64)), pa.array(last - first + 1), pa.array(texts, pa.binary())],
+            names=["doc_id", "at", "anchor", "n_words", "passage"])
+
+
+def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of each passage as a passage of its own."""
+    for batch in batches:
+        for doc, at, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            words = passage.split(b" ")
+            for i in range(0, len(words) - WINDOW + 1, 10_000):
+                windows = [b" ".join(words[k:k + WINDOW]) for k in range(i, min(i + 10_000, len(words) - WINDOW + 1))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc] * len(windows), pa.int64()), pa.array(range(at + i, at + i + len(windows)), pa.int64()),
+                     pa.array(windows, pa.binary())], names=["doc_id", "at", "passage"])
 
 
 def locate(passages: list[bytes], lows: list[int], highs: list[int]) -> list[np.ndarray]:
@@ -168,19 +184,21 @@ def locate(passages: list[bytes], lows: list[int], highs: list[int]) -> list[np.
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple] = []
+    n_words = 0
 
     def flush() -> pa.RecordBatch:
-        keys, passages, lows, highs = zip(*held, strict=True)
+        _, passages, lows, highs = zip(*held, strict=True)
         found = locate(list(passages), list(lows), list(highs))
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(passages, pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())],
-                                          names=["anchor", "passage", "firsts"])
+        return pa.RecordBatch.from_arrays([pa.array(passages, pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())],
+                                          names=["passage", "firsts"])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if len(held) >= AUTOMATON and row[0] != held[-1][0]:  # passages of one anchor stay together
+            if n_words >= AUTOMATON and row[0] != held[-1][0]:  # passages of one shard stay together
                 yield flush()
-                held = []
+                held, n_words = [], 0
             held.append(row)
+            n_words += row[1].count(b" ") + 1
     if held:
         yield flush()
 
@@ -207,22 +225,34 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document."""
+def remove_repeated_passages(docs: DataFrame, busy: int = BUSY) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
+
+    ``busy`` decides only around which anchors passages are compared whole and where window by window.
+    """
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "passages")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
     shared = (rows.mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
               .mapInArrow(_recurring, "doc_id long, shared binary").groupBy("doc_id").agg(F.collect_list("shared").alias("shared")))
     rows.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-        _passages, "doc_id long, at long, anchor long, passage binary").write.option("compression", "zstd").parquet(work)
-    passages = spark.read.parquet(work)
-
-    distinct = passages.groupBy("anchor", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    firsts = distinct.repartition(buckets, "anchor").sortWithinPartitions("anchor").mapInArrow(
-        _locate, "anchor long, passage binary, firsts binary")
+        _passages, "doc_id long, at long, anchor long, n_words long, passage binary").write.option("compression", "zstd").parquet(f"{work}/all")
+    passages = spark.read.parquet(f"{work}/all")
+    crowded = passages.groupBy("anchor").agg(F.sum("n_words").alias("n")).where(F.col("n") > busy).select("anchor")
+    crowded.write.parquet(f"{work}/crowded")  # written, so that Spark knows its size before it plans the joins
+    crowded = spark.read.parquet(f"{work}/crowded")
+    pieces = passages.select("doc_id", "at", F.col("anchor").alias("shard"), "passage")
+    if not crowded.isEmpty():
+        windows = (passages.join(crowded, "anchor", "left_semi").select("doc_id", "at", "passage")
+                   .mapInArrow(_part, "doc_id long, at long, passage binary"))
+        pieces = (pieces.join(crowded, pieces["shard"] == crowded["anchor"], "left_anti")
+                  .unionByName(windows.withColumn("shard", F.xxhash64("passage"))))
+
+    distinct = pieces.groupBy("shard", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    firsts = distinct.repartition(buckets, "shard").sortWithinPartitions("shard").mapInArrow(
+        _locate, "passage binary, firsts binary")
     key = F.xxhash64("passage").alias("key"), F.xxhash64("passage", F.lit(1)).alias("check")
-    hits = (passages.select("doc_id", "at", *key).join(firsts.select(*key, "firsts"), ["key", "check"])
+    hits = (pieces.select("doc_id", "at", *key).join(firsts.select(*key, "firsts"), ["key", "check"])
             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "firsts")).alias("hits")))
     return rows.join(hits, "doc_id", "left").select("doc_id", "text", "hits").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_text string")

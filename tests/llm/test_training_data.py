@@ -8,11 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from netwatch.llm import (chat_format, exact_dedup, html_text, jaccard_join, language_id, packing, phrase_dedup,
                           piece_encoding, quality_rules, token_counts)
+from netwatch.llm.word_hashes import hash_runs, hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept int"  # one column name clashes
 
@@ -136,6 +138,23 @@ def test_repeated_passages(docs, empty, texts):
     assert phrase_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_window_by_window(docs):
+    whole, parted = (phrase_dedup.remove_repeated_passages(docs, **how).collect() for how in ({}, {"busy": 50}))
+    assert sorted(whole) == sorted(parted)
+
+
+def test_passages_around_a_line_with_a_million_neighbours(spark):
+    """A line that most documents hold, between words of their own; the last document repeats the first."""
+    lines = [f"line{i} that every document has" for i in range(100_000)]
+    hashed = hash_runs(hash_words(pa.array(lines))[0], 5)[::5]
+    line = lines[int(hashed.argmin())]  # the smallest hash is the anchor of all windows around it
+    own = [" ".join(f"{i}.{k}" for k in range(16)).split() for i in range(70_000)]
+    rows = [(i, " ".join([*w[:8], line, *w[8:]])) for i, w in enumerate(own)]
+    frame = spark.createDataFrame(pa.table({"doc_id": [*range(70_001)], "text": [t for _, t in rows] + [rows[0][1]]}))
+    changed = phrase_dedup.remove_repeated_passages(frame).where("n_removed > 0").collect()
+    assert [tuple(r) for r in changed] == [(70_000, 21, 21, "")]
+
+
 def test_quality_measurements_and_ablation(docs, texts):
     ledger = quality_rules.build_ledger(docs).persist()
     for r in ledger.collect():
