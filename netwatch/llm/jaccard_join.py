@@ -24,7 +24,8 @@ symmetric difference by a ninth of the two sizes together.
 
 Documents with equal sets are linked without a sketch.  Null texts and texts
 without a word have no shingles and link with nothing.  Rows that share an id
-count as one document. An empty table gives an empty result; other columns of the input are ignored.
+count as one document.  Documents without an id are measured, but belong to no component: theirs is null.
+An empty table gives an empty result; other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -170,7 +171,7 @@ def _send(buckets: int):
             chosen[first] = True
             sizes = np.where(chosen, np.diff(starts), 0)
             keys, sets = sketch_keys(hashes[np.repeat(chosen, np.diff(starts))], np.concatenate([[0], np.cumsum(sizes)]))
-            held.append((keys, part.column(0).to_numpy(zero_copy_only=False)[sets]))
+            held.append((keys, part.column(0).to_numpy()[sets]))
             rows += len(keys)
             if rows >= HELD_KEYS:
                 yield flush(*map(np.concatenate, zip(*held, strict=True)))
@@ -284,12 +285,13 @@ def link_near_copies(docs: DataFrame, small_group: int = SMALL_GROUP) -> DataFra
 
     described = keep(rows.mapInArrow(_describe, "doc_id long, n_shingles long, digest_a long, digest_b long, bits binary"), "described")
     same = ["n_shingles", "digest_a", "digest_b"]
-    classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
-    known = keep(described.join(classes, same, "left").select("doc_id", "n_shingles", "node"), "classes")
+    classes = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"))
+    node = F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("node")
+    known = keep(described.join(classes, same, "left").select("doc_id", "n_shingles", node), "classes")
     node_of = known.where("node is not null").select("doc_id", "node").distinct()
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    met = keep(rows.mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
+    met = keep(rows.where("doc_id is not null").mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
                .mapInArrow(_meet(small_group), "a long, b long, blocks long"), "met")
     left, right = (node_of.select(F.col("doc_id").alias(c), F.col("node").alias(f"node_{c}")) for c in "ab")
     pairs = keep(met.where("blocks = 0").select("a", "b").distinct().join(left, "a").join(right, "b").where("node_a <> node_b")

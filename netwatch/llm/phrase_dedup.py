@@ -18,7 +18,8 @@ also starts in a document with a smaller id; the first document keeps it.
 Equal passages are combined within each task before they are shuffled, so one
 that a third of all documents share costs its shard one row per task.
 
-Null and empty texts have no words and lose none.  Rows that share an id count
+Null and empty texts have no words and lose none.  Documents without an id come
+neither before nor after others, so they lose nothing and take nothing.  Rows that share an id count
 as one document and lose nothing to each other. An empty table gives an empty
 result; other columns of the input are ignored.
 """
@@ -82,7 +83,7 @@ def _send(buckets: int):
         held, rows = [], 0
         for part in text_parts(batches):
             keys, at, (_, places, *_rest) = _windows(part.column(1))
-            docs = part.column(0).to_numpy(zero_copy_only=False)[np.searchsorted(places, at, side="right") - 1]
+            docs = part.column(0).to_numpy()[np.searchsorted(places, at, side="right") - 1]
             fresh = np.ones(len(keys), dtype=bool)
             fresh[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
             held.append((keys[fresh], docs[fresh]))
@@ -233,7 +234,7 @@ def remove_repeated_passages(docs: DataFrame, busy: int = BUSY) -> DataFrame:
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "passages")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-    shared = (rows.mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
+    shared = (rows.where("doc_id is not null").mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
               .mapInArrow(_recurring, "doc_id long, shared binary").groupBy("doc_id").agg(F.collect_list("shared").alias("shared")))
     rows.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
         _passages, "doc_id long, at long, anchor long, n_words long, passage binary").write.option("compression", "zstd").parquet(f"{work}/all")

@@ -138,6 +138,19 @@ def test_repeated_passages(docs, empty, texts):
     assert phrase_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_documents_without_an_id_change_nothing_for_others(spark, texts):
+    """Ids beyond 2**53 are not exact as floating-point numbers."""
+    some = [(2**60 + i, t) for i, t in texts.items() if i < 40]
+    schema = "doc_id long, text string"
+    plain, mixed = (spark.createDataFrame(rows, schema).coalesce(1) for rows in (some, [(None, some[-1][1]), *some, (None, None)]))
+    for operator in (jaccard_join.link_near_copies, phrase_dedup.remove_repeated_passages):
+        got = operator(mixed).collect()
+        assert sorted(r for r in got if r["doc_id"] is not None) == sorted(operator(plain).collect())
+        assert len(got) == len(some) + 2
+        nameless = [r.asDict() for r in got if r["doc_id"] is None]
+        assert all(r.get("component_id") is None and not r.get("n_removed") for r in nameless)
+
+
 def test_repeated_passages_window_by_window(docs):
     whole, parted = (phrase_dedup.remove_repeated_passages(docs, **how).collect() for how in ({}, {"busy": 50}))
     assert sorted(whole) == sorted(parted)
