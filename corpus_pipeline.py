@@ -17,13 +17,18 @@ from netwatch.session import run_dir
 from netwatch.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LOWEST_ID = -2**63
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language; ``lang`` becomes the predicted one."""
-    found = language_id.predict_languages(docs, language_id.fit_languages(docs))
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc_id", F.col("lang_pred").alias("lang"))
-    return docs.drop("lang").join(known, "doc_id").select(*COLUMNS)
+    """Drop documents without any language; ``lang`` becomes the predicted one.
+
+    Documents without an id get one each, below all others, by which the later stages tell them apart.
+    """
+    own_id = F.monotonically_increasing_id() + F.lit(LOWEST_ID)
+    named = docs.withColumn("doc_id", F.coalesce(docs["doc_id"].cast("long"), own_id))
+    found = language_id.predict_languages(named, language_id.fit_languages(docs), carry=["text", "source", "n_chars"])
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages of earlier documents out of the texts; documents without anything of their own go."""
-    left = phrase_dedup.remove_repeated_passages(docs).where("n_removed < n_words").select("doc_id", "kept_text")
-    return (docs.select("doc_id", "lang", "source").join(left, "doc_id").withColumnRenamed("kept_text", "text")
+    left = phrase_dedup.remove_repeated_passages(docs, carry=["lang", "source"]).where("n_removed < n_words")
+    return (left.withColumnRenamed("kept_text", "text")
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 

@@ -183,6 +183,8 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept_id"], "left_semi")
+    """The documents that stay, with all their columns; of rows with one id and text, one."""
+    key = ["_id", "_digest"]
+    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    rows = docs.withColumns({"_id": docs["doc_id"].cast("long"), "_digest": F.sha2(F.coalesce(docs["text"], F.lit("")), 256)})
+    return rows.dropDuplicates(key).join(kept, key, "left_semi").drop(*key)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,8 +112,11 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Lan
     return LanguageModel(languages, words, grams, word_scores, gram_scores)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``: the chosen language's share of the evidence per word, from 0 to 1."""
+def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of every row, and its columns named in ``carry``.
+
+    The score is the chosen language's share of the evidence per word, from 0 to 1.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * MOST_TERMS terms
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +142,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = int(mean.argmax())
                 found.append(model.languages[best])
                 scores.append(float(1 / np.exp(mean - mean[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64()), *batch.columns[2:]],
+                                             names=["doc_id", "lang_pred", "score", *batch.schema.names[2:]])
 
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("_text"), *carry)
+    schema = "doc_id long, lang_pred string, score double"
+    return rows.mapInArrow(run, ", ".join([schema, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)]))

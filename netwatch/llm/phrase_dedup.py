@@ -27,7 +27,7 @@ result; other columns of the input are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -137,21 +137,21 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = at[cuts[chosen]], at[lasts[chosen]] + WINDOW - 1
         texts = [b" ".join(raw[a:b].split()) for a, b in zip(starts[first], ends[last], strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [part.column(0).take(pa.array(owner[cuts[chosen]])), pa.array(first - places[owner[cuts[chosen]]]),
+            [part.column(0).take(pa.array(owner[cuts[chosen]])), part.column(3).take(pa.array(owner[cuts[chosen]])), pa.array(first - places[owner[cuts[chosen]]]),
              pa.array(keys[cuts[chosen]].view(np.int64)), pa.array(last - first + 1), pa.array(texts, pa.binary())],
-            names=["doc_id", "at", "anchor", "n_words", "passage"])
+            names=["doc_id", "version", "at", "anchor", "n_words", "passage"])
 
 
 def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of each passage as a passage of its own."""
     for batch in batches:
-        for doc, at, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for doc, version, at, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             words = passage.split(b" ")
             for i in range(0, len(words) - WINDOW + 1, 10_000):
                 windows = [b" ".join(words[k:k + WINDOW]) for k in range(i, min(i + 10_000, len(words) - WINDOW + 1))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * len(windows), pa.int64()), pa.array(range(at + i, at + i + len(windows)), pa.int64()),
-                     pa.array(windows, pa.binary())], names=["doc_id", "at", "passage"])
+                    [pa.array([doc] * len(windows), pa.int64()), pa.array([version] * len(windows), pa.int64()), pa.array(range(at + i, at + i + len(windows)), pa.int64()),
+                     pa.array(windows, pa.binary())], names=["doc_id", "version", "at", "passage"])
 
 
 def locate(passages: list[bytes], lows: list[int], highs: list[int]) -> list[np.ndarray]:
@@ -206,7 +206,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        docs, texts, hits = (c.to_pylist() for c in batch.columns)
+        docs, texts, hits = (c.to_pylist() for c in batch.columns[:3])
         kept, totals, removed = [], [], []
         for doc, text, found in zip(docs, texts, hits, strict=True):
             words = text.encode().split() if text else []
@@ -222,30 +222,31 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(text or "")
             totals.append(len(words))
             removed.append(int(gone.sum()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                         names=["doc_id", "n_words", "n_removed", "kept_text"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()), *batch.columns[3:]],
+                                         names=["doc_id", "n_words", "n_removed", "kept_text", *batch.schema.names[3:]])
 
 
-def remove_repeated_passages(docs: DataFrame, busy: int = BUSY) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
+def remove_repeated_passages(docs: DataFrame, busy: int = BUSY, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every row, and its columns named in ``carry``.
 
     ``busy`` decides only around which anchors passages are compared whole and where window by window.
     """
     spark, work = docs.sparkSession, run_dir(docs.sparkSession, "passages")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"),
+                       F.xxhash64(docs["text"]).alias("version"), *carry)  # rows that share an id may differ in text
     shared = (rows.where("doc_id is not null").mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
               .mapInArrow(_recurring, "doc_id long, shared binary").groupBy("doc_id").agg(F.collect_list("shared").alias("shared")))
-    rows.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(
-        _passages, "doc_id long, at long, anchor long, n_words long, passage binary").write.option("compression", "zstd").parquet(f"{work}/all")
+    rows.join(shared, "doc_id").select("doc_id", "text", "shared", "version").mapInArrow(
+        _passages, "doc_id long, version long, at long, anchor long, n_words long, passage binary").write.option("compression", "zstd").parquet(f"{work}/all")
     passages = spark.read.parquet(f"{work}/all")
     crowded = passages.groupBy("anchor").agg(F.sum("n_words").alias("n")).where(F.col("n") > busy).select("anchor")
     crowded.write.parquet(f"{work}/crowded")  # written, so that Spark knows its size before it plans the joins
     crowded = spark.read.parquet(f"{work}/crowded")
-    pieces = passages.select("doc_id", "at", F.col("anchor").alias("shard"), "passage")
+    pieces = passages.select("doc_id", "version", "at", F.col("anchor").alias("shard"), "passage")
     if not crowded.isEmpty():
-        windows = (passages.join(crowded, "anchor", "left_semi").select("doc_id", "at", "passage")
-                   .mapInArrow(_part, "doc_id long, at long, passage binary"))
+        windows = (passages.join(crowded, "anchor", "left_semi").select("doc_id", "version", "at", "passage")
+                   .mapInArrow(_part, "doc_id long, version long, at long, passage binary"))
         pieces = (pieces.join(crowded, pieces["shard"] == crowded["anchor"], "left_anti")
                   .unionByName(windows.withColumn("shard", F.xxhash64("passage"))))
 
@@ -253,7 +254,8 @@ def remove_repeated_passages(docs: DataFrame, busy: int = BUSY) -> DataFrame:
     firsts = distinct.repartition(buckets, "shard").sortWithinPartitions("shard").mapInArrow(
         _locate, "passage binary, firsts binary")
     key = F.xxhash64("passage").alias("key"), F.xxhash64("passage", F.lit(1)).alias("check")
-    hits = (pieces.select("doc_id", "at", *key).join(firsts.select(*key, "firsts"), ["key", "check"])
-            .groupBy("doc_id").agg(F.collect_list(F.struct("at", "firsts")).alias("hits")))
-    return rows.join(hits, "doc_id", "left").select("doc_id", "text", "hits").mapInArrow(
-        _remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    hits = (pieces.select("doc_id", "version", "at", *key).join(firsts.select(*key, "firsts"), ["key", "check"])
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "firsts")).alias("hits")))
+    schema = "doc_id long, n_words long, n_removed long, kept_text string"
+    return rows.join(hits, ["doc_id", "version"], "left").select("doc_id", "text", "hits", *carry).mapInArrow(
+        _remove, ", ".join([schema, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)]))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from netwatch.llm import (chat_format, exact_dedup, html_text, jaccard_join, language_id, packing, phrase_dedup,
                           piece_encoding, quality_rules, token_counts)
 from netwatch.llm.word_hashes import hash_runs, hash_words
@@ -151,6 +152,19 @@ def test_documents_without_an_id_change_nothing_for_others(spark, texts):
         assert all(r.get("component_id") is None and not r.get("n_removed") for r in nameless)
 
 
+def test_stages_keep_each_row_once(spark):
+    """Documents without an id stay, one that was loaded twice stays once, and both texts of a shared id stay."""
+    rng = np.random.default_rng(8)
+    own = [" ".join("".join(rng.choice(list("aeioklmnst"), 6)) for _ in range(n)) for n in (60, 60, 60, 60, 20)]
+    rows = [(None, own[0]), (None, own[1]), (None, own[1]), (7, own[2]), (7, own[2]), (8, own[3]), (8, own[4] + " " + own[2])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").localCheckpoint()
+        assert docs.columns == corpus_pipeline.COLUMNS, name
+    got = sorted((r["doc_id"] if r["doc_id"] > 0 else 0, r["text"].strip()) for r in docs.collect())
+    assert got == sorted([(0, own[0]), (0, own[1]), (7, own[2]), (8, own[3]), (8, own[4])])
+
+
 def test_repeated_passages_window_by_window(docs):
     whole, parted = (phrase_dedup.remove_repeated_passages(docs, **how).collect() for how in ({}, {"busy": 50}))
     assert sorted(whole) == sorted(parted)
