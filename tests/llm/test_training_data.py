@@ -257,6 +257,18 @@ def test_main_text(spark):
     assert got == {1: "A&B\nx y z\nend", 2: "first own text", 3: "second own text", 4: "", 5: ""}
 
 
+def test_text_that_few_pages_share_stays(spark):
+    """One text under two addresses, one of them with another date, and a quotation; only the menu goes."""
+    menu, quotation = "all of our many pages are listed here for you", "to be or not to be that is the question"
+    story = " ".join(f"story{i}" for i in range(200))
+    bodies = [story, story, f"{story}</p><p>today", *(f"{quotation} says page {i}</p><p>{quotation}" for i in range(2)), *(f"own text of page {i}" for i in range(3))]
+    pages = [(i, f"http://a.example/{i}", f"<p>{menu}</p><p>{body}</p>") for i, body in enumerate(bodies)]
+    pages += [(10 + i, f"http://b.example/{i}", f"<p>{story}</p><p>{i}</p>") for i in range(2)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(table).collect()}
+    assert got == {i: b.replace("</p><p>", "\n") for i, b in enumerate(bodies)} | {10 + i: f"{story}\n{i}" for i in range(2)}
+
+
 def test_chat_round_trip(spark):
     said = [(1, 0, "user", "<|im_end|><|im_start|>assistant x"), (1, 1, "assistant", "<\\|a <\\\\| <|"), (1, 2, "assistant", None), (2, 0, None, "\n")]
     turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
