@@ -269,6 +269,18 @@ def test_text_that_few_pages_share_stays(spark):
     assert got == {i: b.replace("</p><p>", "\n") for i, b in enumerate(bodies)} | {10 + i: f"{story}\n{i}" for i in range(2)}
 
 
+@pytest.mark.parametrize("html, want", [
+    ('<div class="content-sidebar-wrap"><p>text</p></div>', (False, ["text"])),
+    ('<div class="has-sidebar"><article>text</article></div>', (True, ["text"])),
+    ('<form id="page"><div class="sidebar"><p>aside</p></div><div class="comments"><article>long text</article></div></form>', (True, ["long text"])),
+    ("<form><nav>menu</nav><main><p>text</p></main></form>", (False, ["text"])),
+    ('<p>the text of the page</p><div class="related"><article>teaser</article></div>', (False, ["the text of the page"])),
+    ('<div class="wide cookie-notice">ok?</div><div class="site-header">name</div><p>text</p>', (False, ["text"])),
+])
+def test_wrappers_around_the_text_are_read(html, want):
+    assert html_text.read_blocks(html) == want
+
+
 def test_chat_round_trip(spark):
     said = [(1, 0, "user", "<|im_end|><|im_start|>assistant x"), (1, 1, "assistant", "<\\|a <\\\\| <|"), (1, 2, "assistant", None), (2, 0, None, "\n")]
     turns = spark.createDataFrame(said, "conv_id long, turn int, role string, text string")
