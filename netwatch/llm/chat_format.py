@@ -95,16 +95,24 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         F.filter(F.transform("turns", lambda t: t["span"]), lambda s: s.isNotNull()).alias("loss_spans"))
 
 
-def loss_text(formatted: Column, trained_role: str = "assistant") -> Column:
-    """All text under the loss mask, unescaped, in order; one pass over the rendered text."""
-    spans = F.regexp_extract_all(formatted, F.lit(r"(?s)<\|im_start\|>" + trained_role + r"\n(.*?)<\|im_end\|>"), F.lit(1))
-    return F.array_join(F.transform(spans, unescape), "")
+def loss_text(formatted: Column, loss_spans: Column) -> Column:
+    """All text that the loss mask marks in the rendered text, unescaped, in order.
+
+    Four bytes for every character let each span be reached without a walk through the text before it.
+    """
+    def marked(wide: Column, span: Column) -> Column:
+        # From the line break before the span on: a byte-order mark at the very start would be taken for one.
+        part = F.substr(wide, (4 * span["start"] - 3).cast("int"), (4 * span["length"] + 4).cast("int"))
+        return unescape(F.substr(F.decode(part, "UTF-32"), F.lit(2)))
+
+    wide = F.array(F.encode(formatted, "UTF-32"))  # an array's element is computed once for all spans
+    return F.transform(wide, lambda w: F.array_join(F.transform(loss_spans, lambda s: marked(w, s)), ""))[0]
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """What a reader finds in the rendered conversations, as counts and digests."""
     read = formatted.select("conv_id", "formatted", "loss_spans", parse(F.col("formatted")).alias("turns"),
-                            loss_text(F.col("formatted")).alias("loss"))
+                            loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),

@@ -287,6 +287,15 @@ def test_chat_round_trip(spark):
     formatted = chat_format.format_conversations(turns)
     read = {r[0]: [tuple(t) for t in r[1]] for r in formatted.select("conv_id", chat_format.parse(F.col("formatted"))).collect()}
     assert read == {1: [("user", said[0][3]), ("assistant", said[1][3]), ("assistant", "")], 2: [("", "\n")]}
-    row = formatted.where("conv_id = 1").select("*", chat_format.loss_text(F.col("formatted")).alias("loss")).first()
+    row = formatted.where("conv_id = 1").select("*", chat_format.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).first()
     masked = "".join(row["formatted"][s["start"]:s["start"] + s["length"]] for s in row["loss_spans"])
     assert row["loss"] == said[1][3] and len(masked) == len(said[1][3]) + 3
+
+
+def test_loss_digest_follows_the_mask(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "made up"), (1, 1, "assistant", "\ufeffanswer 😀 é"), (1, 2, "assistant", "more")],
+                                  "conv_id long, turn int, role string, text string")
+    formatted = chat_format.format_conversations(turns)
+    shorter = formatted.withColumn("loss_spans", F.slice("loss_spans", 1, 1))
+    got = [chat_format.digest_conversations(f).select("loss_chars", "loss_sha256").first() for f in (formatted, shorter)]
+    assert [tuple(r) for r in got] == [(len(t), hashlib.sha256(t.encode()).hexdigest()) for t in ("\ufeffanswer 😀 émore", "\ufeffanswer 😀 é")]
