@@ -5,11 +5,14 @@ the other: a source is credited its share of the window, gives as many whole
 tokens as its credit covers, and carries the rest -- its deficit -- on.  After
 ``k`` windows a source has therefore given ``floor(k * credit)`` tokens, so every
 task can tell the deficits at the start of any window without having seen the
-windows before it, and the mixture stays exact across partitions.
+windows before it, and the mixture stays exact across partitions.  Where a
+source's turn in a window begins is kept in a table, so there may be any number
+of sources.
 
 A source that runs dry leaves its windows shorter, which keeps the others in
 their proportions.  The windows are laid end to end and cut every 2048 tokens,
-so only the very last sequence can be short.
+so only the very last sequence can be short.  A piece ends with its sequence or
+its source's turn.
 
 Null text counts as empty; every document ends with the end id, so each has at
 least one token.  A missing source counts as the source with the empty name.
@@ -21,16 +24,15 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import accumulate
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from netwatch.llm.piece_encoding import ship_file
@@ -39,7 +41,7 @@ from netwatch.session import run_dir
 SEQUENCE = 2048
 WINDOW = 32 * SEQUENCE  # tokens over which the mixture holds
 END_ID = 1
-QUEUES = 1000  # the largest sources have queues of their own; all others share the last one
+WINDOW_BLOCK = 1000  # windows whose lengths are summed up together
 KEPT_CHUNKS = 600_000  # chunks with their ids kept in one worker, about 200 bytes each
 
 
@@ -89,44 +91,32 @@ def chunk_encoder(path: str) -> ChunkEncoder:
 ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python only
 
 
-class Schedule:
-    """Where deficit round-robin puts the tokens of each queue."""
+class Mixture:
+    """What deficit round-robin takes from each source.
 
-    def __init__(self, totals: list[int], weights: list[int], window: int):
-        self.totals, self.weights, self.window, self.whole = totals, weights, window, sum(weights)
-
-    def given(self, queue: int, windows: int) -> int:
-        """Tokens that a queue has given after so many windows: its credit without the deficit it carries on."""
-        return min(self.totals[queue], windows * self.window * self.weights[queue] // self.whole)
+    ``targets`` divide among their sources what these have of all tokens; every other source has its own tokens' share.
+    """
 
-    @lru_cache(maxsize=256)  # neighbouring documents need the same windows
-    def starts(self, at: int) -> list[int]:
-        """Place in the packed stream where each queue's part of a window begins."""
-        before = [self.given(q, at) for q in range(len(self.totals))]
-        after = [self.given(q, at + 1) for q in range(len(self.totals))]
-        return list(accumulate((b - a for a, b in zip(before, after, strict=True)), initial=sum(before)))
+    def __init__(self, tokens: int, targets: Mapping[str, int], targeted: Mapping[str, int], window: int):
+        """``targeted`` are the tokens of the sources with a target."""
+        self.targets, self.window = targets, window
+        self.targeted, self.parts = sum(targeted.values()), sum(targets[s] for s in targeted) or 1
+        self.whole = tokens * self.parts
 
-    def place(self, queue: int, start: int, end: int) -> list[tuple[int, int, int]]:
-        """Pieces (first token, length, place in the packed stream) of tokens ``start`` to ``end`` of a queue."""
-        credit = self.window * self.weights[queue]
-        pieces: list[tuple[int, int, int]] = []
-        at, windows = start, -(-(start + 1) * self.whole // credit)
+    def turns(self, source: str, total: int, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+        """Window, first token and end of each turn in which a source of ``total`` tokens gives ``start`` to ``end``."""
+        weight = self.targets[source] * self.targeted if source in self.targets else total * self.parts
+        credit, at = self.window * weight, start
         while at < end:
-            upto = min(end, self.given(queue, windows))
-            if upto > at:
-                put = self.starts(windows - 1)[queue] + at - self.given(queue, windows - 1)
-                if pieces and pieces[-1][2] + pieces[-1][1] == put:  # the other queues are dry
-                    first, length, place = pieces.pop()
-                    pieces.append((first, length + upto - at, place))
-                else:
-                    pieces.append((at, upto - at, put))
-            at, windows = upto, windows + 1
-        return pieces
+            windows = -(-(at + 1) * self.whole // credit)
+            upto = min(end, windows * credit // self.whole)
+            yield windows - 1, at, upto
+            at = upto
 
 
 TOKENS = "doc_id long, source string, task long, before long, n_tokens long, ids binary"
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
-          "source string")
+TURNS = "source string, total long, window long, given long, n long"
+PARTS = "doc_id long, source string, doc_tokens long, window long, at long, first long, n long, ids binary"
 
 
 def _tokenise(vocabulary: str):
@@ -150,32 +140,54 @@ def _tokenise(vocabulary: str):
     return run
 
 
-def _deal(schedule: Schedule, sequence: int):
+def _schedule(mixture: Mixture):
+    """Every turn of each source."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, source, queue, first, count, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for start, length, place in schedule.place(queue, first, first + count):
-                    while length:
-                        take = min(length, sequence - place % sequence)
-                        at = start - first
-                        rows.append((doc, at, take, zlib.crc32(memoryview(ids)[4 * at:4 * (at + take)]), count,
-                                     place // sequence, place % sequence, source))
-                        start, length, place = start + take, length - take, place + take
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.string() if i == 7 else pa.int64()) for i, c in enumerate(zip(*rows, strict=True))],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"])
+            turns = ((source, total, window, first, end - first) for source, total in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                     for window, first, end in mixture.turns(source, total, 0, total))
+            while rows := list(islice(turns, 10_000)):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["source", "total", "window", "given", "n"])
+
+    return run
+
+
+def _cut(mixture: Mixture):
+    """Documents cut where a turn of their source ends."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = ((doc, source, count, window, start - first, start, end - start, ids[4 * (start - first):4 * (end - first)])
+                     for doc, source, total, first, count, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                     for window, start, end in mixture.turns(source, total, first, first + count))
+            while rows := list(islice(parts, 10_000)):
+                types = [pa.int64(), pa.string(), *[pa.int64()] * 5, pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                                 names=["doc_id", "source", "doc_tokens", "window", "at", "first", "n", "ids"])
 
     return run
 
 
+def _place_turns(turns: DataFrame) -> DataFrame:
+    """Place in the packed stream where each turn begins; the largest source has the first turn of a window."""
+    def before(rows: WindowSpec) -> WindowSpec:
+        return rows.rowsBetween(Window.unboundedPreceding, -1)
+
+    lengths = turns.groupBy("window").agg(F.sum("n").alias("n")).withColumn("block", F.floor(F.col("window") / WINDOW_BLOCK))
+    blocks = lengths.groupBy("block").agg(F.sum("n").alias("n"))
+    blocks = blocks.select("block", F.coalesce(F.sum("n").over(before(Window.orderBy("block"))), F.lit(0)).alias("earlier"))
+    inside = F.coalesce(F.sum("n").over(before(Window.partitionBy("block").orderBy("window"))), F.lit(0))
+    windows = lengths.select("window", "block", inside.alias("inside")).join(blocks, "block").select("window", (F.col("earlier") + F.col("inside")).alias("begins"))
+    turn = F.coalesce(F.sum("n").over(before(Window.partitionBy("window").orderBy(F.desc("total"), "source"))), F.lit(0))
+    return (turns.select("source", "window", "given", turn.alias("turn")).join(windows, "window")
+            .select("source", "window", (F.col("begins") + F.col("turn") - F.col("given")).alias("shift")))
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, targets: Mapping[str, int] | None = None,
                    sequence: int = SEQUENCE, window: int = WINDOW) -> DataFrame:
     """Pack every document; one row per piece.
 
-    Reads ``doc_id``, ``source`` and ``text``. ``targets`` are whole-number weights by source; a source without one,
-    and every source if none are given, is weighed by its own tokens. Returns ``doc_id``, ``start``, ``length``,
+    Reads ``doc_id``, ``source`` and ``text``. ``targets`` are positive whole numbers by source: the proportions in which
+    these sources share the part of a window that their tokens make up. All others are weighed by their tokens. Returns ``doc_id``, ``start``, ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``source``.
     """
     spark = docs.sparkSession
@@ -188,17 +200,27 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: Mapping[str, int]
     shares = tokens.groupBy("task", "source").agg(F.sum("n_tokens").alias("n"))
     shares.write.parquet(f"{work}/shares")
     shares = spark.read.parquet(f"{work}/shares")
-    largest = shares.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(QUEUES - 1).collect()
-    queue = F.coalesce(*[F.when(F.col("source") == r["source"], i) for i, r in enumerate(largest)], F.lit(len(largest)))
-    earlier = Window.partitionBy("queue").orderBy("task", "source").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (shares.withColumn("queue", queue)
-             .select("task", "source", "queue", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
+    source = Window.partitionBy("source")
+    earlier = source.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    bases = shares.select("task", "source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"), F.sum("n").over(source).alias("total"))
     bases.write.parquet(f"{work}/bases")  # written, so that Spark knows its size before it plans the join
     bases = spark.read.parquet(f"{work}/bases")
-    totals = [r["n"] for r in largest]
-    totals.append((shares.agg(F.sum("n")).first()[0] or 0) - sum(totals))
-    weights = [(targets or {}).get(r["source"], r["n"]) for r in largest] + [totals[-1]]
 
-    placed = (tokens.join(bases.drop("n"), ["task", "source"])
-              .select("doc_id", "source", "queue", (F.col("base") + F.col("before")).alias("first"), "n_tokens", "ids"))
-    return placed.mapInArrow(_deal(Schedule(totals, weights, window), sequence), PIECES)
+    targets = dict(targets or {})
+    targeted = shares.where(F.col("source").isin(list(targets))).groupBy("source").agg(F.sum("n").alias("n")).collect() if targets else []
+    mixture = Mixture(shares.agg(F.sum("n")).first()[0] or 0, targets, {r["source"]: r["n"] for r in targeted}, window)
+    turns = bases.select("source", "total").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source")
+    turns.mapInArrow(_schedule(mixture), TURNS).write.parquet(f"{work}/turns")
+    _place_turns(spark.read.parquet(f"{work}/turns")).write.parquet(f"{work}/places")
+    places = spark.read.parquet(f"{work}/places")
+
+    parts = (tokens.join(bases, ["task", "source"])
+             .select("doc_id", "source", "total", (F.col("base") + F.col("before")).alias("first"), "n_tokens", "ids")
+             .mapInArrow(_cut(mixture), PARTS).join(places, ["source", "window"])
+             .withColumn("place", F.col("first") + F.col("shift")).withColumn("end", F.col("place") + F.col("n")))
+    number = F.explode(F.sequence(F.expr(f"place div {sequence}"), F.expr(f"(end - 1) div {sequence}")))
+    low, high = F.greatest("place", F.col("sequence_id") * sequence), F.least("end", (F.col("sequence_id") + 1) * sequence)
+    ids = F.substr("ids", (4 * (F.col("low") - F.col("place")) + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return (parts.withColumn("sequence_id", number).withColumn("low", low).withColumn("length", high - F.col("low"))
+            .select("doc_id", (F.col("at") + F.col("low") - F.col("place")).alias("start"), "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens",
+                    "sequence_id", (F.col("low") - F.col("sequence_id") * sequence).alias("offset"), "source"))

@@ -211,6 +211,31 @@ def test_packing_places_every_token_once(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def given_in_first_part(pieces, part):
+    """Tokens of each source within the first part of the packed stream, and all of its tokens."""
+    end, early, every = sum(p["length"] for p in pieces) * part, Counter(), Counter()
+    for p in pieces:
+        every[p["source"]] += p["length"]
+        early[p["source"]] += max(0, min(p["length"], end - p["sequence_id"] * 2048 - p["offset"]))
+    return early, every
+
+
+def test_every_source_keeps_its_share(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(i, f"host{i}", "a " * 40) for i in range(1200)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"), path, window=4096).collect()
+    early, every = given_in_first_part(pieces, 0.5)
+    assert len(every) == 1200 and all(abs(early[s] - n / 2) <= 6 for s, n in every.items())
+
+
+def test_targets_divide_the_share_of_their_sources(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(i, "abc"[i % 3], "a " * 400) for i in range(90)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    early, every = given_in_first_part(packing.pack_documents(frame, path, {"a": 3, "b": 1, "none": 5}, window=1024).collect(), 0.5)
+    assert [round(early[s] / sum(early.values()), 1) for s in "abc"] == [0.5, 0.2, 0.3] and len(set(every.values())) == 1
+
+
 def test_pieces_are_those_of_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = piece_encoding.PieceCodec(path).library
