@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netwatch.llm import (exact_dedup, html_text, jaccard_join, language_id, packing, phrase_dedup, piece_encoding,
-                          quality_rules, token_counts)
+from netwatch.llm import (exact_dedup, html_text, jaccard_join, language_id, packing, passage_quality, phrase_dedup,
+                          piece_encoding, quality_rules, token_alignment, token_counts, whitening)
 from netwatch.sources.tables import read_table
 
 
@@ -69,3 +69,24 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages of earlier ones, and a digest of what stays."""
     found = phrase_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(quality_rules.words_of(F.col("kept_text")), " "), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens in two vocabularies lie over each other, with a digest of the groups they form."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding along the eight strongest components; a deviation beyond 64 bits is null."""
+    return whitening.whiten(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def passage_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = passage_quality.fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return passage_quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_passages", "main_passage")
