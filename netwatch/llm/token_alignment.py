@@ -6,9 +6,10 @@ character share its span; there the bytes that each token decodes to say where
 it ends.  Both sequences then lie on one scale of bytes, and the offsets where
 both have an end cut them into groups.
 
-A text is read as a space followed by the text, and cut before every space that
-follows a visible character.  No token of either vocabulary reaches over such a
-cut, so each distinct segment is encoded and aligned once in a worker.
+A text is read as a space followed by the text, and cut before every space or
+line break that follows a visible character.  No token of either vocabulary
+reaches over such a cut, so each distinct segment is encoded and aligned once in
+a worker, many of them together.
 
 How often two ids are linked is counted over all documents:
 
@@ -46,44 +47,45 @@ from netwatch.llm.piece_encoding import SPACE, ship_file
 from netwatch.session import run_dir
 
 BLOCK = 8_000_000  # characters of text in a block
-KEPT_SEGMENTS = 500_000  # aligned segments kept for reuse in one worker, about 400 bytes each
+KEPT_SEGMENTS = 300_000  # aligned segments kept for reuse in one worker, about 250 bytes each
+TOGETHER = 4096  # segments encoded together
 
-SEGMENT = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?")
-PIECE_BITS = 32
+SEGMENT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+\Z")
+PIECE_BITS = 32  # a link is a token id and, in its lower bits, a piece id
+TOKEN_ENDS, PIECE_ENDS = 1, 2  # what ends where the bytes of a link end; a group ends with both
 
 
 def segments_of(text: str | None) -> list[str]:
-    """A space and the text, cut before each space that follows a visible character."""
-    return (SEGMENT.findall(" " + text) or [" " + text]) if text else []
+    """A space and the text, cut before each space or line break that follows a visible character."""
+    return SEGMENT.findall(" " + text) if text else []
 
 
-def byte_ends(spans: Iterable[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Where each token ends, in bytes.
+def byte_ends(span_ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where each token ends, in bytes, from the end of its span and the bytes it decodes to.
 
     A span as long as its token is right as it stands.  Others belong to tokens that share a character.
     """
-    ends, at = [], 0
-    for (start, end), token in zip(spans, tokens, strict=True):
-        at = end if start == at and end - start == len(token) else at + len(token)
-        ends.append(at)
-    return ends
-
-
-def group_tokens(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
-    """Groups as text (``a1,a2|b1``), and one code for every two tokens that overlap."""
-    groups, links = [], []
-    i = j = from_i = from_j = 0
-    while i < len(a):
-        links.append(a[i] << PIECE_BITS | b[j])
-        if a_ends[i] == b_ends[j]:
-            i, j = i + 1, j + 1
-            groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-            from_i, from_j = i, j
-        elif a_ends[i] < b_ends[j]:
-            i += 1
-        else:
-            j += 1
-    return groups, links
+    return np.where(np.diff(span_ends, prepend=0) == sizes, span_ends, np.cumsum(sizes))
+
+
+def write_groups(links: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> list[str]:
+    """Groups as text (``a1,a2|b1;a3|b2``) of segments that have ``counts`` links each."""
+    group = np.cumsum(ends == 3) - (ends == 3)
+    tokens, pieces = (ends & TOKEN_ENDS) > 0, (ends & PIECE_ENDS) > 0
+    side = np.concatenate([2 * group[tokens], 2 * group[pieces] + 1])
+    order = np.argsort(side, kind="stable")
+    ids = np.concatenate([links[tokens] >> PIECE_BITS, links[pieces] & (2**PIECE_BITS - 1)])[order]
+    step = np.diff(side[order], append=-1)
+    mark = np.where(step == 0, 0, np.where(side[order] % 2 == 0, 1, 2))
+    last = np.cumsum(np.bincount(np.repeat(np.arange(len(counts)), counts), (ends & 1) + (ends >> 1), len(counts)).astype(np.int64)) - 1
+    mark[last] = 3
+    return "".join(map(_numbers(1 << int(ids.max(initial=0)).bit_length()).__getitem__, (4 * ids + mark).tolist())).split("\n")[:-1]
+
+
+@lru_cache(maxsize=2)
+def _numbers(many: int) -> list[str]:
+    """Every id with each sign that can follow it."""
+    return [f"{i}{mark}" for i in range(many) for mark in ",|;\n"]
 
 
 class SegmentAligner:
@@ -105,59 +107,81 @@ class SegmentAligner:
                 signs[chr(byte)] = byte
             else:
                 signs[chr(free)], free = byte, free + 1
-        self.a_bytes = {i: bytes(map(signs.__getitem__, token)) for token, i in self.bytewise.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = []
+        names = self.bytewise.get_vocab(with_added_tokens=False)
+        self.tokens = [b""] * (max(names.values()) + 1)
+        for name, i in names.items():
+            self.tokens[i] = bytes(map(signs.__getitem__, name))
+        self.pieces = []
         for i in range(self.piecewise.vocab_size()):
             piece = self.piecewise.id_to_piece(i)
             if "\n" in piece or re.search(f"[^{SPACE}\\s]{SPACE}", piece):
                 raise ValueError(f"piece {piece!r} reaches over a line break or the start of a word")
-            self.b_bytes.append(bytes([int(piece[3:5], 16)]) if self.piecewise.is_byte(i) else piece.replace(SPACE, " ").encode())
-        # The library puts a space mark before every text. A line break before a segment keeps that mark apart.
-        self.head = self.piecewise.encode("\n", return_type="proto").pieces
+            self.pieces.append(bytes([int(piece[3:5], 16)]) if self.piecewise.is_byte(i) else piece.replace(SPACE, " ").encode())
+        self.sizes = [np.array([len(x) for x in raw]) for raw in (self.tokens, self.pieces)]
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.sizes = array("q")  # tokens, pieces and groups of each segment
         self.lost: set[int] = set()  # segments that a vocabulary cannot give back
-        self.links, self.link_ends = array("q"), array("q", [0])
+        self.links, self.ends, self.counts = array("q"), array("b"), array("q")
 
     def learn(self, segments: Iterable[str]) -> None:
-        """Encode and align the segments that are new."""
+        """Align the segments that are new: many together, those that end in white space alone."""
         fresh = [s for s in dict.fromkeys(segments) if s not in self.places]
-        coded = zip(fresh, self.bytewise.encode_batch(fresh, add_special_tokens=False),
-                    self.piecewise.encode(["\n" + s for s in fresh], return_type="proto", num_threads=1), strict=True)
-        for segment, by_bytes, by_pieces in coded:
-            raw, a, pieces = segment.encode(), by_bytes.ids, by_pieces.pieces[len(self.head):]
-            b = [p.id for p in pieces]
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            self.places[segment] = len(self.groups)
-            if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
-                self.lost.add(len(self.groups))
-                self.groups.append("")
-                self.sizes.extend((0, 0, 0))
-            else:
-                spans = by_bytes.offsets
-                if len(raw) > len(segment):
-                    at = [0, *np.cumsum([len(c.encode()) for c in segment]).tolist()]
-                    spans = [(at[start], at[end]) for start, end in spans]
-                groups, links = group_tokens(a, byte_ends(spans, a_parts), b, byte_ends([(p.begin - 1, p.end - 1) for p in pieces], b_parts))
-                self.groups.append(";".join(groups))
-                self.sizes.extend((len(a), len(b), len(groups)))
-                self.links.extend(links)
-            self.link_ends.append(len(self.links))
-
-    def read(self, texts: list[str | None]) -> list[list[int]]:
+        together = [s for s in fresh if not s[-1].isspace()]
+        for at in range(0, len(together), TOGETHER):
+            self.align(together[at:at + TOGETHER])
+        for segment in fresh:
+            if segment[-1].isspace():
+                self.align([segment])
+
+    def align(self, segments: list[str]) -> None:
+        """Encode segments as one text and store the links of each."""
+        text = " x" + "".join(segments)  # the first word keeps the space that one of the libraries adds apart
+        raw = text.encode()
+        by_bytes = self.bytewise.encode(text, add_special_tokens=False)
+        by_pieces = self.piecewise.encode(text[1:], return_type="proto").pieces
+        a, b = np.array(by_bytes.ids), np.array([p.id for p in by_pieces])
+        if b"".join(map(self.tokens.__getitem__, a.tolist())) != raw or b"".join(map(self.pieces.__getitem__, b.tolist())) != raw:
+            half = len(segments) // 2
+            for part in filter(None, (segments[:half], segments[half:])):
+                if len(segments) > 1:
+                    self.align(part)
+                else:
+                    self.lost.add(len(self.places))
+                    self.store(part, np.zeros(0, np.int64), np.zeros(0, np.int8), np.zeros(1, np.int64))
+            return
+        spans = np.array([end for _, end in by_bytes.offsets])
+        sizes = np.array([len(s) for s in segments])
+        if len(raw) > len(text):
+            starts = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
+            spans, borders = starts[spans], starts[np.cumsum(sizes) + 2]
+        else:
+            borders = np.cumsum(sizes) + 2
+        a_ends = byte_ends(spans, self.sizes[0][a])
+        b_ends = byte_ends(np.array([p.end for p in by_pieces]) + 1, self.sizes[1][b])
+        every = np.union1d(a_ends, b_ends)  # between two of these lie the bytes of one link
+        at_a, at_b = np.searchsorted(a_ends, every), np.searchsorted(b_ends, every)
+        ends = TOKEN_ENDS * (a_ends[at_a] == every) + PIECE_ENDS * (b_ends[at_b] == every)
+        until = np.searchsorted(every, np.append(2, borders), side="right")
+        self.store(segments, (a[at_a].astype(np.int64) << PIECE_BITS | b[at_b])[until[0]:], ends[until[0]:].astype(np.int8), np.diff(until))
+
+    def store(self, segments: list[str], links: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> None:
+        self.places.update(zip(segments, range(len(self.places), len(self.places) + len(segments)), strict=True))
+        self.links.frombytes(links.tobytes())
+        self.ends.frombytes(ends.tobytes())
+        self.counts.frombytes(counts.astype(np.int64).tobytes())
+
+    def read(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's segments; none if it cannot be given back."""
         cut = [segments_of(t) for t in texts]
         self.learn(s for segments in cut for s in segments)
-        found = [list(map(self.places.__getitem__, segments)) for segments in cut]
-        for k, places in enumerate(found):
-            if not self.lost.isdisjoint(places):  # the whole text decides
+        found = [np.fromiter(map(self.places.__getitem__, segments), np.int32, len(segments)) for segments in cut]
+        for k, places in enumerate(found if self.lost else []):
+            if not self.lost.isdisjoint(places.tolist()):  # the whole text decides
                 whole = f" {texts[k]}"
                 self.learn([whole])
-                found[k] = [] if self.places[whole] in self.lost else [self.places[whole]]
+                found[k] = np.array([] if self.places[whole] in self.lost else [self.places[whole]], np.int32)
         return found
 
 
@@ -167,28 +191,37 @@ def segment_aligner(byte_path: str, piece_path: str) -> SegmentAligner:
     return SegmentAligner(byte_path, piece_path)
 
 
-BLOCKS = ("block long, doc_ids array<long>, doc_sizes binary, segments binary, groups array<string>, sizes binary, "
-          "link_sizes binary, links binary, pairs array<long>, counts array<long>")
+BLOCKS = ("block long, doc_ids array<long>, doc_sizes binary, segments binary, counts binary, links binary, ends binary, "
+          "pairs array<long>, uses array<long>")
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
-def _block(number: int, ids: list[int | None], found: list[list[int]], aligner: SegmentAligner) -> pa.RecordBatch:
-    """One row: documents as numbers of segments, segments as places of their links among the block's pairs."""
-    doc_sizes = np.fromiter(map(len, found), np.int32, len(found))
-    every = np.fromiter((p for places in found for p in places), np.int64, int(doc_sizes.sum()))
-    distinct, segments, uses = np.unique(every, return_inverse=True, return_counts=True)
-    ends, sizes = np.array(aligner.link_ends), np.array(aligner.sizes).reshape(-1, 3)[distinct]
-    link_sizes = ends[distinct + 1] - ends[distinct]
-    at = np.repeat(ends[distinct] - np.cumsum(link_sizes) + link_sizes, link_sizes) + np.arange(link_sizes.sum())
-    pairs, links = np.unique(np.array(aligner.links)[at], return_inverse=True)
-    counts = np.zeros(len(pairs), dtype=np.int64)
-    np.add.at(counts, links, np.repeat(uses, link_sizes))
-    row = [number, ids, doc_sizes.tobytes(), segments.astype(np.int32).tobytes(), [aligner.groups[p] for p in distinct],
-           sizes.astype(np.int64).tobytes(), link_sizes.astype(np.int32).tobytes(), links.astype(np.int32).tobytes(), pairs, counts]
-    numbers, texts = pa.list_(pa.int64()), pa.list_(pa.string())
-    types = [pa.int64(), numbers, *[pa.binary()] * 2, texts, *[pa.binary()] * 3, numbers, numbers]
-    names = [c.split()[0] for c in BLOCKS.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=names)
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers below 2**32, their lower halves first: the upper ones are nearly all zero and shrink when written."""
+    return (values & 0xFFFF).astype("<u2").tobytes() + (values >> 16).astype("<u2").tobytes()
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    low, high = np.frombuffer(packed, "<u2").reshape(2, -1).astype(np.int64)
+    return high << 16 | low
+
+
+def _block(number: int, ids: list[int | None], found: list[np.ndarray], aligner: SegmentAligner) -> pa.RecordBatch:
+    """One row: documents as numbers of distinct segments, segments as numbers of distinct pairs."""
+    distinct, segments, uses = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    often = np.argsort(-uses, kind="stable")  # small numbers for frequent segments
+    distinct, uses, segments = distinct[often], uses[often], np.argsort(often)[segments]
+    every = np.frombuffer(aligner.counts, np.int64) if aligner.counts else np.zeros(0, np.int64)
+    counts = every[distinct]
+    at = np.repeat((np.cumsum(every) - every)[distinct] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    pairs, links = np.unique(np.array(aligner.links, np.int64)[at], return_inverse=True)
+    linked = np.zeros(len(pairs), dtype=np.int64)
+    np.add.at(linked, links, np.repeat(uses, counts))
+    row = [number, ids, pack_numbers(np.array([len(f) for f in found])), pack_numbers(segments), pack_numbers(counts), pack_numbers(links),
+           np.array(aligner.ends, np.int8)[at].tobytes(), pairs, linked]
+    numbers = pa.list_(pa.int64())
+    types = [pa.int64(), numbers, *[pa.binary()] * 5, numbers, numbers]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
 
 def _encode(byte_file: str, piece_file: str, block_size: int):
@@ -196,12 +229,12 @@ def _encode(byte_file: str, piece_file: str, block_size: int):
         aligner = segment_aligner(SparkFiles.get(byte_file), SparkFiles.get(piece_file))
         number, size = TaskContext.get().partitionId() << 24, 0
         ids: list[int | None] = []
-        found: list[list[int]] = []
+        found: list[np.ndarray] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                if not ids and len(aligner.groups) > KEPT_SEGMENTS:
+            for at in range(0, batch.num_rows, 256):
+                if not ids and len(aligner.places) > KEPT_SEGMENTS:
                     aligner.forget()
-                some_ids, texts = (c.to_pylist() for c in batch.slice(at, 64).columns)
+                some_ids, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
                 ids += some_ids
                 found += aligner.read(texts)
                 size += sum(len(t or "") for t in texts)
@@ -217,25 +250,24 @@ def _encode(byte_file: str, piece_file: str, block_size: int):
 def _add_up(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Documents of one block, with the corpus-wide counts of their links added up."""
     row = blocks.to_pylist()[0]
-    doc_sizes, segments, link_sizes, links = (np.frombuffer(row[c], np.int32) for c in ("doc_sizes", "segments", "link_sizes", "links"))
-    n_a, n_b, n_groups = np.frombuffer(row["sizes"], np.int64).reshape(-1, 3).T
+    doc_sizes, segments, counts, links = (unpack_numbers(row[c]) for c in ("doc_sizes", "segments", "counts", "links"))
+    ends = np.frombuffer(row["ends"], np.int8)
     places = answers.column("place").to_numpy()
-    count, best = (np.zeros(len(places), dtype=np.int64) for _ in range(2))
-    count[places] = answers.column("count").to_numpy()
-    best[places] = answers.column("is_best").to_numpy()
+    pair, count, best = (np.zeros(len(places), dtype=np.int64) for _ in range(3))
+    for values, name in ((pair, "pair"), (count, "count"), (best, "is_best")):
+        values[places] = answers.column(name).to_numpy()
 
     def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        total = np.concatenate([[0], np.cumsum(values)])
-        ends = np.cumsum(sizes)
-        return total[ends] - total[ends - sizes]
+        total, upto = np.concatenate([[0], np.cumsum(values)]), np.cumsum(sizes)
+        return total[upto] - total[upto - sizes]
 
-    by_segment = [n_a, n_b, n_groups, n_a + n_b - n_groups, sums(best[links], link_sizes), sums(count[links], link_sizes)]
-    columns = [pa.array(sums(v[segments], doc_sizes), pa.int64()) for v in by_segment]
-    ends = np.cumsum(doc_sizes).tolist()
+    by_link = [ends & TOKEN_ENDS, (ends & PIECE_ENDS) >> 1, ends == 3, np.ones(len(ends), np.int64), best[links], count[links]]
+    columns = [pa.array(sums(sums(v.astype(np.int64), counts)[segments], doc_sizes), pa.int64()) for v in by_link]
+    texts, upto = write_groups(pair[links], ends, counts), np.cumsum(doc_sizes).tolist()
     chosen = segments.tolist()
-    groups = [";".join(map(row["groups"].__getitem__, chosen[end - n:end])) for end, n in zip(ends, doc_sizes.tolist(), strict=True)]
-    names = [c.split()[0] for c in ALIGNED.split(", ")]
-    return pa.Table.from_arrays([pa.array(row["doc_ids"], pa.int64()), *columns, pa.array(groups, pa.string())], names=names)
+    groups = [";".join(map(texts.__getitem__, chosen[end - n:end])) for end, n in zip(upto, doc_sizes.tolist(), strict=True)]
+    return pa.Table.from_arrays([pa.array(row["doc_ids"], pa.int64()), *columns, pa.array(groups, pa.string())],
+                                names=[c.split()[0] for c in ALIGNED.split(", ")])
 
 
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, block_size: int = BLOCK) -> DataFrame:
@@ -252,11 +284,11 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, block_size: i
     rows.mapInArrow(_encode(*files, block_size), BLOCKS).write.parquet(work)
     blocks, pairs = (spark.read.schema(BLOCKS).parquet(work) for _ in range(2))
 
-    held = (pairs.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "held"))
-            .select("block", "place", F.col("held.pairs").alias("pair"), F.col("held.counts").alias("n")))
+    held = (pairs.select("block", F.posexplode(F.arrays_zip("pairs", "uses")).alias("place", "held"))
+            .select("block", "place", F.col("held.pairs").alias("pair"), F.col("held.uses").alias("n")))
     counts = held.groupBy("pair").agg(F.sum("n").alias("count")).withColumn("piece", F.col("pair").bitwiseAND(F.lit(2**PIECE_BITS - 1)))
     highest = counts.groupBy("piece").agg(F.max("count").alias("highest"))
     judged = counts.join(highest, "piece").select("pair", "count", (F.col("count") == F.col("highest")).cast("long").alias("is_best"))
-    answers = held.join(judged, "pair").select("block", "place", "count", "is_best")
-    return (blocks.drop("pairs", "counts").groupBy("block").cogroup(answers.groupBy("block"))
+    answers = held.join(judged, "pair").select("block", "place", "pair", "count", "is_best")
+    return (blocks.drop("pairs", "uses").groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(_add_up, ALIGNED))

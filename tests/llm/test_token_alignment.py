@@ -66,7 +66,7 @@ def plain_alignment(texts, paths):
 def test_decoded_bytes_are_those_of_the_library(paths):
     aligner = token_alignment.segment_aligner(*paths)
     decoder = decoders.ByteLevel()
-    for i, raw in list(aligner.a_bytes.items())[::97]:
+    for i, raw in list(enumerate(aligner.tokens[:50_000]))[::97]:
         assert decoder.decode([aligner.bytewise.id_to_token(i)]) == raw.decode("utf-8", "replace")
 
 
