@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from netwatch.llm.piece_encoding import SPACE, ship_file
 from netwatch.session import run_dir
 
-BLOCK = 8_000_000  # characters of text in a block
+BLOCK = 3_000_000  # characters of text in a block; a task needs about 60 bytes for each
 KEPT_SEGMENTS = 300_000  # aligned segments kept for reuse in one worker, about 250 bytes each
 TOGETHER = 4096  # segments encoded together
 
