@@ -14,6 +14,7 @@ from netwatch.plans.classifiers import saved_bundle
 from netwatch.session import run_dir
 from netwatch.sources.tables import Tables
 from netwatch.sources.topic import read_topic_files, single_path_glob
+from netwatch.streaming import alerts as A
 from netwatch.streaming import detector as D
 from netwatch.streaming import windows as W
 
@@ -59,3 +60,11 @@ def attack_share_alarm(spark: SparkSession, folder: str, width_seconds: int = W.
                        threshold_percent: float = 60.0, min_messages: int = 1) -> DataFrame:
     """Windows whose attack share crosses the threshold, with the windows where the alarm turns on."""
     return W.alarms(_window_totals(spark, folder, width_seconds), threshold_percent, min_messages)
+
+
+def attack_alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for every attack the saved bundle finds in the topic."""
+    out = run_dir(spark, "alerts")
+    A.start_alerts(topic_stream(spark, folder), saved_bundle(spark, folder), Tables(spark, folder).attack_taxonomy,
+                   f"{out}/alerts", f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    return A.read_alerts(spark, f"{out}/alerts")

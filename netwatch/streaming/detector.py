@@ -51,14 +51,17 @@ def _apply_trigger(writer, trigger: dict | None):
 
 
 def start_detector(messages: DataFrame, bundle: PipelineModel, output: str, quarantine: str,
-                   checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+                   checkpoint: str, trigger: dict | None = None,
+                   keep: tuple[str, ...] = ("partition", "offset")) -> list[StreamingQuery]:
     """Start the scoring stream and its quarantine stream; returns both queries.
 
+    Each prediction is stored with the ``keep`` columns, by which it can be traced back to its message.
+
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` for a catch-up run); the default is Spark's
     default micro-batch trigger.
     """
-    scored = predictions(messages, bundle)
+    scored = predictions(messages, bundle, keep)
     q1 = _apply_trigger(scored.writeStream.format("csv").option("header", True)
                         .option("path", output).option("checkpointLocation", f"{checkpoint}/predictions")
                         .outputMode("append"), trigger).start()
@@ -87,6 +90,6 @@ def wait_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def read_committed_output(spark: SparkSession, output: str) -> DataFrame:
+def read_committed_output(spark: SparkSession, output: str, columns: str = PREDICTION_COLUMNS) -> DataFrame:
     """The detector's committed predictions (the sink log hides uncommitted files)."""
-    return spark.read.schema(PREDICTION_COLUMNS).option("header", True).csv(output)
+    return spark.read.schema(columns).option("header", True).csv(output)
