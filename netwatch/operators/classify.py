@@ -15,17 +15,20 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netwatch.functions.taxonomy import signature_from_list
 from netwatch.operators import features as FE
-from netwatch.operators.splits import assign_split
+from netwatch.operators.splits import assign_split, unit_hash
 from netwatch.operators.validate import complete_records
 
 FOREST = "random_forest"
 LOGISTIC = "logistic_regression"
+TUNED_FOREST = "tuned_random_forest"
 
 # Hyperparameters of the served forest and of the logistic model.
 FOREST_PARAMS = dict(numTrees=10, maxDepth=5, maxBins=100, impurity="gini", seed=207336481,
@@ -62,22 +65,22 @@ class TrainingRun:
 
 
 def prepare(labelled: DataFrame, test_fraction: float, seed: int, key: list[str] | None,
-            fit_on: str = "all"):
+            fit_on: str = "all", keep: tuple[str, ...] = ()):
     """Fit feature and label stages, vectorise and split complete rows.
 
     ``fit_on="all"`` fits the vocabularies on every complete row before the
     split (so every test label has an index); ``"train"`` fits them on the
     training rows only, and test values never seen in training take the extra
     index.  Returns (stages, vectors) where vectors hold ``features``,
-    ``label``, ``attack`` and ``split`` and are persisted: every tree level and
-    every optimiser iteration re-reads them.
+    ``label``, ``attack``, ``split`` and the ``keep`` columns and are persisted:
+    every tree level and every optimiser iteration re-reads them.
     """
     kept = complete_records(labelled)
     tagged = assign_split(kept, test_fraction, seed, key)
     fit_rows = tagged.where(F.col("split") == "train") if fit_on == "train" else tagged
     stages = FE.fit_training_stages(fit_rows)
     vectors = (stages.transform(tagged)
-               .select(FE.FEATURES, FE.LABEL_OUTPUT, FE.LABEL_INPUT, "split"))
+               .select(FE.FEATURES, FE.LABEL_OUTPUT, FE.LABEL_INPUT, "split", *keep))
     return stages, vectors.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -100,6 +103,37 @@ def train_bundle(labelled: DataFrame, algorithm: str = FOREST, test_fraction: fl
     return TrainingRun(algorithm, bundle, train, test, len(FE.label_vocabulary(bundle)) + 1, vectors)
 
 
+FOLDS = 3
+NUM_TREES, MAX_DEPTHS = (10, 20), (5, 10)
+
+
+def tune_forest(labelled: DataFrame, key: list[str], test_fraction: float = 0.3, seed: int = 42, folds: int = FOLDS,
+                num_trees: tuple[int, ...] = NUM_TREES, max_depths: tuple[int, ...] = MAX_DEPTHS) -> tuple[PipelineModel, DataFrame]:
+    """Choose the forest's size and depth by cross-validation on the training rows and train the best one on all of them.
+
+    Returns its bundle and one row per candidate: ``num_trees``, ``max_depth``, ``cv_accuracy``, ``chosen`` and
+    ``test_accuracy`` (of the chosen one).  ``key`` identifies a row and decides its fold.  Test rows only add to the
+    vocabularies.  Of equal candidates the one with fewer trees wins, then the shallower one.
+    """
+    stages, vectors = prepare(labelled, test_fraction, seed, key, keep=tuple(key))
+    fold = F.floor(unit_hash(seed + 1, *map(F.col, key)) * folds).cast("int")
+    train = vectors.where(F.col("split") == "train").withColumn("fold", F.least(fold, F.lit(folds - 1)))
+    forest = forest_estimator(FE.largest_category_count(stages))
+    # The first of equally good candidates is chosen, so they come in order of preference.
+    candidates = [{forest.numTrees: n, forest.maxDepth: depth} for n in sorted(num_trees) for depth in sorted(max_depths)]
+    accuracy = MulticlassClassificationEvaluator(labelCol=FE.LABEL_OUTPUT, metricName="accuracy")
+    tuned = CrossValidator(estimator=forest, estimatorParamMaps=candidates, evaluator=accuracy, numFolds=folds, foldCol="fold",
+                           parallelism=2).fit(train)
+    bundle = PipelineModel(stages=[*stages.stages, tuned.bestModel])
+    best = max(range(len(candidates)), key=lambda i: (tuned.avgMetrics[i], -i))
+    reached = accuracy.evaluate(tuned.bestModel.transform(vectors.where(F.col("split") == "test")))
+    rows = [(c[forest.numTrees], c[forest.maxDepth], float(metric), i == best, float(reached) if i == best else None)
+            for i, (c, metric) in enumerate(zip(candidates, tuned.avgMetrics, strict=True))]
+    vectors.unpersist()
+    return bundle, vectors.sparkSession.createDataFrame(
+        rows, "num_trees int, max_depth int, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def save_bundle(bundle: PipelineModel, path: str) -> None:
     """Persist a bundle, replacing whatever the path held."""
     bundle.write().overwrite().save(path)

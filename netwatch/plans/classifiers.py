@@ -71,13 +71,28 @@ def train_logistic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return _train_and_save(spark, folder, C.LOGISTIC)
 
 
+def tune_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the forest's size and depth, save the best one and report on every candidate.
+
+    ``saved_bundle(spark, folder, TUNED_FOREST)`` loads it for serving.
+    """
+    bundle, candidates = C.tune_forest(labelled_with_key(spark, folder), ROW_KEY, TEST_FRACTION, SPLIT_SEED)
+    path = bundle_path(spark, folder, C.TUNED_FOREST)
+    C.save_bundle(bundle, path)
+    _LOADED.pop(path, None)
+    return candidates
+
+
 def saved_bundle(spark: SparkSession, folder: str, algorithm: str = C.FOREST) -> PipelineModel:
     """The bundle saved for this folder's labelled data, training it first if missing."""
     path = bundle_path(spark, folder, algorithm)
     if path in _LOADED:
         return _LOADED[path]
     if not path_exists(spark, f"{path}/metadata"):
-        _train_and_save(spark, folder, algorithm)
+        if algorithm == C.TUNED_FOREST:
+            tune_forest_classifier(spark, folder)
+        else:
+            _train_and_save(spark, folder, algorithm)
     _LOADED[path] = C.load_bundle(path)
     return _LOADED[path]
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 PROJECT_TABLES = ["conn_records", "log_lines", "topic_messages", "sink_rows", "sink_commits",
-                  "archived_batches", "model_labels", "attack_taxonomy"]
+                  "archived_batches", "batch_offsets", "model_labels", "attack_taxonomy"]
 
 
 def data_root() -> str:

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from netwatch.plans import (anomaly, anomaly_sql, archive, archive_sql, ingest, ingest_sql, replay,
+from netwatch.plans import (anomaly, anomaly_sql, archive, archive_sql, ingest, ingest_sql, messages, messages_sql, replay,
                             replay_sql, report, report_sql, traffic, traffic_sql, training_data, training_sql)
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (archive.mark_batches_reported, archive_sql.MARK_BATCHES_REPORTED_SQL),
     (archive.archive_reported_batches, archive_sql.ARCHIVE_REPORTED_BATCHES_SQL),
     (archive.incremental_threat_report, archive_sql.INCREMENTAL_THREAT_REPORT_SQL),
+    (messages.drop_producer_retries, messages_sql.DROP_PRODUCER_RETRIES_SQL),
+    (messages.detector_latency, messages_sql.DETECTOR_LATENCY_SQL),
     (traffic.unseen_category_share_by_day, traffic_sql.UNSEEN_CATEGORY_SHARE_BY_DAY_SQL),
 ]
 
