@@ -2,16 +2,15 @@
 
 The detector's output keeps growing; each report run covers the committed
 batches no earlier run archived, copies their predictions into an archive
-partitioned by ``batch_id`` and records them in an archive log
+partitioned by run and ``batch_id`` and records them in an archive log
 (``run_id``, ``batch_id``, ``archived_at``).  Sink files are never moved or
-deleted.  Archiving overwrites whole ``batch_id`` partitions, so a rerun after
-a failure replaces a half-written batch instead of appending to it, and a
-rerun after success finds nothing new.
+deleted.  A run that failed is not in the log, so the next one has its number and
+replaces what it left, and a rerun after success finds nothing new.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netwatch.sources.sink import committed_predictions, is_data_line
@@ -39,22 +38,16 @@ def unreported_batches(lines: DataFrame, commits: DataFrame, log: DataFrame) ->
                     "committed_at"))
 
 
-def next_run_id(log: DataFrame) -> Column:
-    """``1 + max(run_id)`` of the log (1 when empty), as a scalar subquery."""
-    return log.agg((F.coalesce(F.max("run_id"), F.lit(0)) + F.lit(1)).cast("bigint")).scalar()
+def merge_log(log: DataFrame, reported: DataFrame, run_id: int) -> DataFrame:
+    """The archive log after run ``run_id`` reported the given batches.
 
-
-def merge_log(log: DataFrame, commits: DataFrame, run_id: Column | int | None = None) -> DataFrame:
-    """The archive log after a run that reports every unarchived committed batch.
-
-    One row per batch id: the smallest run that archived it, or the new run id
-    for newly reported ones (``is_new``).  Repeated log rows collapse.
+    One row per batch: the first run that archived it and when.  Repeated log rows and batches that two runs archived
+    collapse, so merging the same batches again changes nothing.
     """
-    rid = next_run_id(log) if run_id is None else (F.lit(run_id) if isinstance(run_id, int) else run_id)
-    existing = log.groupBy("batch_id").agg(F.min("run_id").alias("run_id"))
-    fresh = new_batch_ids(commits, log)
-    return (existing.select("batch_id", "run_id", F.lit(False).alias("is_new"))
-            .unionByName(fresh.select("batch_id", rid.cast("bigint").alias("run_id"), F.lit(True).alias("is_new"))))
+    new = reported.select("batch_id", F.struct(F.lit(run_id).cast("bigint").alias("run_id"), F.current_timestamp().alias("archived_at")).alias("first"))
+    known = log.select("batch_id", F.struct("run_id", "archived_at").alias("first"))
+    return (known.unionByName(new).groupBy("batch_id").agg(F.min("first").alias("first"))
+            .select("first.run_id", "batch_id", "first.archived_at"))
 
 
 def predictions_of_batches(lines: DataFrame, commits: DataFrame, batch_ids: DataFrame) -> DataFrame:
@@ -63,18 +56,9 @@ def predictions_of_batches(lines: DataFrame, commits: DataFrame, batch_ids: Data
     return committed_predictions(lines, batch_of_file.join(batch_ids, "batch_id", "left_semi"))
 
 
-def write_archive(preds: DataFrame, archive_path: str) -> None:
-    """Write predictions partitioned by ``batch_id``, replacing only the batches written.
+def write_archive(preds: DataFrame, run_path: str) -> None:
+    """Write one run's predictions partitioned by ``batch_id``, replacing what an earlier attempt at the run left.
 
-    No shuffle by batch: a hot batch would then land in one task; each task
-    writes the batches it holds.
+    Rows are gathered by batch, so that a batch has few files; a large batch is split over tasks at run time.
     """
-    (preds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(archive_path))
-
-
-def append_log(batch_ids: DataFrame, run_id: int, log_path: str) -> None:
-    """Record batches as archived by ``run_id`` (append-only log)."""
-    (batch_ids.select(F.lit(run_id).cast("bigint").alias("run_id"), F.col("batch_id").cast("bigint"),
-                      F.current_timestamp().alias("archived_at"))
-     .write.mode("append").parquet(log_path))
+    preds.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(run_path)

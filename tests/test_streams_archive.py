@@ -66,6 +66,22 @@ def test_archive_run_is_idempotent(spark, sf0001):
     assert headline["count"] == 0 and headline["attack_percent"] is None
 
 
+def test_log_is_replaced_whole_or_not_at_all(spark, sf0001):
+    t, root = Tables(spark, sf0001), run_dir(spark, "log-test")
+    archive.replace_current(t.archived_batches.select("run_id", "batch_id", "archived_at"), f"{root}/log")
+    new = t.sink_commits.select("batch_id").distinct()
+    archive.mark_reported(spark, root, new, 1000)
+    merged = sorted(map(tuple, archive.read_log(spark, root).collect()))
+    archive.mark_reported(spark, root, new, 1001)
+    assert sorted(map(tuple, archive.read_log(spark, root).collect())) == merged
+    # Made up: a version whose writing was cut off.
+    spark.createDataFrame([(9, 9, None)], archive.LOG_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{root}/log/00000004")
+    assert sorted(map(tuple, archive.read_log(spark, root).collect())) == merged
+    assert archive.archive_run(spark, t.sink_rows, t.sink_commits, root).count() == 0  # the merged log is the one that runs go by
+    assert sorted(map(tuple, archive.read_log(spark, root).collect())) == merged
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
