@@ -88,7 +88,10 @@ def fit(algorithm: str, stages: PipelineModel, train: DataFrame):
     if algorithm == FOREST:
         return forest_estimator(FE.largest_category_count(stages)).fit(train)
     if algorithm == LOGISTIC:
-        return logistic_estimator().fit(train)
+        # Each of up to 100 iterations reads all vectors, so a small input is spread over all cores first.
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        parts = train.select(F.spark_partition_id().alias("part")).distinct().count()
+        return logistic_estimator().fit(train.repartition(cores) if parts < cores else train)
     raise ValueError(f"unknown algorithm {algorithm!r}")
 
 

@@ -90,5 +90,5 @@ def labelled_to_replay_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Both replay halves written as headerless CSV; returns the written lines per half."""
     out = run_dir(spark, "replay-csv")
     split_halves(unlabelled_records(spark, folder), out)
-    lines = spark.read.text(out)
+    lines = spark.read.option("lineSep", "\n").text(out)  # a carriage return may be part of a value
     return lines.select(F.col("half").cast("int").alias("half"), F.col("value").alias("line"))

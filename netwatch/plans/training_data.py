@@ -8,10 +8,10 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netwatch.functions.taxonomy import NORMAL_CATEGORY, with_category
+from netwatch.functions.taxonomy import NORMAL_CATEGORY, UNKNOWN_CATEGORY, with_category
 from netwatch.operators import features as FE
 from netwatch.operators.report import percent_of
 from netwatch.operators.splits import assign_split
@@ -136,11 +136,19 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return assign_split(kept, TEST_FRACTION, SPLIT_SEED, ROW_KEY).select(*LABELLED_COLUMNS, "split")
 
 
+def of_family(taxonomy: DataFrame, family: str) -> Column:
+    """Whether ``attack`` belongs to a family, as a list of signatures that the scan can filter by."""
+    listed = taxonomy.where("signature is not null").groupBy("signature").agg(F.min("category").alias("category")).collect()
+    if family == UNKNOWN_CATEGORY:
+        known = [r["signature"] for r in listed if r["category"] not in (family, None)]
+        return F.col("attack").isNull() | ~F.col("attack").isin(known)
+    return F.col("attack").isin([r["signature"] for r in listed if r["category"] == family])
+
+
 def records_of_family(spark: SparkSession, folder: str, family: str = "normal") -> DataFrame:
     """Labelled connections of one attack family (default: normal traffic)."""
     t = Tables(spark, folder)
-    df = _with_family(t.conn_records.select(*LABELLED_COLUMNS), t.attack_taxonomy)
-    return df.where(F.col("category") == F.lit(family)).select(*LABELLED_COLUMNS)
+    return t.conn_records.where(of_family(t.attack_taxonomy, family)).select(*LABELLED_COLUMNS)
 
 
 def label_vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:

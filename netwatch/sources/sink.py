@@ -56,9 +56,12 @@ def read_prediction_folder(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def read_predictions(spark: SparkSession, path: str, columns: str = "prediction double") -> DataFrame:
-    """Scan CSV prediction files with a header and a fixed schema."""
-    return spark.read.schema(columns).option("header", True).csv(path)
+def read_prediction_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Predictions of the given files, without headers and blank lines; a line that is not a number gives a null."""
+    if not files:
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    lines = spark.read.schema("line string").option("header", True).csv(files)
+    return lines.select(F.trim("line", F.lit(WHITESPACE)).try_cast("double").alias("prediction"))
 
 
 def commit_audit(lines: DataFrame, commits: DataFrame) -> DataFrame:
