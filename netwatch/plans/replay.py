@@ -86,9 +86,13 @@ def split_replay_logs(spark: SparkSession, folder: str) -> DataFrame:
     return split_halves(unlabelled_records(spark, folder), run_dir(spark, "replay-halves"))
 
 
+def write_halves(records: DataFrame, out: str) -> DataFrame:
+    """Write both replay halves under ``out``; returns the written lines with their ``half``."""
+    split_halves(records, out)
+    lines = records.sparkSession.read.option("lineSep", "\n").text(out)  # a carriage return may be part of a value
+    return lines.select(F.col("half").cast("int").alias("half"), F.col("value").alias("line"))
+
+
 def labelled_to_replay_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Both replay halves written as headerless CSV; returns the written lines per half."""
-    out = run_dir(spark, "replay-csv")
-    split_halves(unlabelled_records(spark, folder), out)
-    lines = spark.read.option("lineSep", "\n").text(out)  # a carriage return may be part of a value
-    return lines.select(F.col("half").cast("int").alias("half"), F.col("value").alias("line"))
+    return write_halves(unlabelled_records(spark, folder), run_dir(spark, "replay-csv"))
