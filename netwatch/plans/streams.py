@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netwatch.plans.anomaly import is_normal
 from netwatch.plans.classifiers import saved_bundle
+from netwatch.plans.training_data import kept_rows
 from netwatch.session import run_dir
 from netwatch.sources.tables import Tables
 from netwatch.sources.topic import read_topic_files, single_path_glob
 from netwatch.streaming import alerts as A
 from netwatch.streaming import detector as D
+from netwatch.streaming import unfamiliar as U
 from netwatch.streaming import windows as W
 
 CATCH_UP = {"availableNow": True}
@@ -68,3 +71,15 @@ def attack_alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     A.start_alerts(topic_stream(spark, folder), saved_bundle(spark, folder), Tables(spark, folder).attack_taxonomy,
                    f"{out}/alerts", f"{out}/checkpoint", CATCH_UP).awaitTermination()
     return A.read_alerts(spark, f"{out}/alerts")
+
+
+def flag_unfamiliar_traffic(spark: SparkSession, folder: str, share: float = U.SHARE) -> DataFrame:
+    """Messages farther from normal traffic than ``share`` of the normal training rows."""
+    out = run_dir(spark, "unfamiliar")
+    profile = U.fit_profile(kept_rows(spark, folder).withColumn("is_normal", is_normal()), share=share)
+    if profile is None:
+        return spark.createDataFrame([], U.FLAGGED)
+    profile.save(f"{out}/profile")
+    D.wait_all(U.start_flagging(topic_stream(spark, folder), U.TrafficProfile.load(spark, f"{out}/profile"), f"{out}/flagged",
+                                f"{out}/quarantine", f"{out}/checkpoint", CATCH_UP))
+    return spark.read.schema(U.FLAGGED).parquet(f"{out}/flagged")
