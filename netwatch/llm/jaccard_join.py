@@ -13,14 +13,15 @@ symmetric difference by a ninth of the two sizes together.
    may link to them, use one number of parts.  As more parts agree than one, the
    parts with the fewest shingles, which would agree by chance, are left out.
    A document whose remaining parts include an empty one is also dealt anew.
-3. *Verify.* Documents that share a part are candidates.  Their sets are
-   compared, first each document with one partner, then only the pairs that no
-   link connects yet.
+3. *Verify.* Documents that share a part are candidates.  Their sizes and *bit
+   sketches* rule out most pairs that agree by chance: every shingle flips one
+   bit, so the bits that differ are no more than the shingles that do.  Only for
+   the other pairs the sets are fetched and compared, first each document with one
+   partner, then only the pairs that no link connects yet.
 4. *Crowds.* Where many documents share a part, each first meets two of the
    others.  If links leave such a crowd in more than one piece, its members are
-   compared in blocks by bit sketches: every shingle flips one bit, so the bits
-   that differ are no more than the shingles that do.  Pairs of different pieces
-   that pass are verified too, so no link is lost.
+   compared in blocks by their bit sketches.  Pairs of different pieces that pass
+   are verified too, so no link is lost.
 
 Documents with equal sets are linked without a sketch.  Null texts and texts
 without a word have no shingles and link with nothing.  Rows that share an id
@@ -249,6 +250,18 @@ def may_link(nodes: np.ndarray, pieces: np.ndarray, sizes: np.ndarray, bits: lis
     return np.concatenate(left), np.concatenate(right)
 
 
+def _sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates whose bit sketches allow a link; the wider sketch is folded to the width of the other."""
+    for batch in batches:
+        passed = []
+        for both, one, other in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
+            x, y = (np.frombuffer(bits, dtype=np.uint64) for bits in sorted((one, other), key=len))
+            while len(y) > len(x):
+                y = y[:len(y) // 2] ^ y[len(y) // 2:]
+            passed.append(9 * int(np.bitwise_count(x ^ y).sum()) <= both)
+        yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+
 def _compare_block(block: pa.Table) -> pa.Table:
     a, b = may_link(*(block.column(c).to_numpy() for c in ("node", "piece", "n_shingles")), block.column("bits").to_pylist())
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
@@ -294,8 +307,11 @@ def link_near_copies(docs: DataFrame, small_group: int = SMALL_GROUP) -> DataFra
     met = keep(rows.where("doc_id is not null").mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
                .mapInArrow(_meet(small_group), "a long, b long, blocks long"), "met")
     left, right = (node_of.select(F.col("doc_id").alias(c), F.col("node").alias(f"node_{c}")) for c in "ab")
-    pairs = keep(met.where("blocks = 0").select("a", "b").distinct().join(left, "a").join(right, "b").where("node_a <> node_b")
-                 .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct(), "pairs")
+    met_pairs = (met.where("blocks = 0").select("a", "b").distinct().join(left, "a").join(right, "b").where("node_a <> node_b")
+                 .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+    left, right = (described.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
+    pairs = keep(met_pairs.join(left, "a").join(right, "b").where("5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b)")
+                 .select("a", "b", F.expr("size_a + size_b"), "bits_a", "bits_b").mapInArrow(_sift, "a long, b long").distinct(), "pairs")
 
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = keep(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, items binary"), "sets")
