@@ -5,9 +5,9 @@ the other: a source is credited its share of the window, gives as many whole
 tokens as its credit covers, and carries the rest -- its deficit -- on.  After
 ``k`` windows a source has therefore given ``floor(k * credit)`` tokens, so every
 task can tell the deficits at the start of any window without having seen the
-windows before it, and the mixture stays exact across partitions.  Where a
-source's turn in a window begins is kept in a table, so there may be any number
-of sources.
+windows before it, and the mixture stays exact across partitions.  With up to
+``few_sources`` sources each task also works out by itself where a source's turn
+begins.  With more, these places are a table that is joined to the tokens.
 
 A source that runs dry leaves its windows shorter, which keeps the others in
 their proportions.  The windows are laid end to end and cut every 2048 tokens,
@@ -35,6 +35,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from netwatch.llm.byte_tokens import token_bytes
 from netwatch.llm.piece_encoding import ship_file
 from netwatch.session import run_dir
 
@@ -42,40 +43,35 @@ SEQUENCE = 2048
 WINDOW = 32 * SEQUENCE  # tokens over which the mixture holds
 END_ID = 1
 WINDOW_BLOCK = 1000  # windows whose lengths are summed up together
-KEPT_CHUNKS = 600_000  # chunks with their ids kept in one worker, about 200 bytes each
+FEW_SOURCES = 10_000  # up to which every task gets the totals of all sources, about 100 bytes each
 
 
-# Chunks of a text whose ids do not depend on their surroundings: letters with the space before them, and runs of
-# other characters, which take the letters behind them along where an apostrophe or white space stands between.
-CHUNK = re.compile(r" ?[^\W\d_]+|(?:[^\w ]|[\d_]| (?![^\W\d_]))+(?:(?<=[\s'])[^\W\d_]+)?")
+# How byte-level vocabularies of this kind split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters that every library counts alike as letters, digits, white space or signs: Latin ones and usual punctuation.
+COMMON = re.compile("[\0-\u024f\u2010-\u2027\u20ac]*")
 
 
-class ChunkEncoder:
-    """Token ids of texts by a byte-level vocabulary; each distinct chunk is encoded once."""
+class TextEncoder:
+    """Token ids of texts by a byte-level vocabulary.
+
+    Texts of common characters go through ``tiktoken``, which gives the same ids as ``tokenizers`` in a fifth of the
+    time; all others go through ``tokenizers`` itself.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.kept: dict[str, bytes] = {}
-        self.odd: set[str] = set()
+        ranks = {raw: i for i, raw in enumerate(token_bytes(self.library)) if raw}
+        self.quick = Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        chunks = [CHUNK.findall(t) for t in texts]
-        distinct = {c for cs in chunks for c in cs}
-        if len(self.kept) + len(distinct) > KEPT_CHUNKS:
-            self.kept.clear()
-            self.odd.clear()
-        fresh = [c for c in distinct if c not in self.kept]
-        self.kept.update(zip(fresh, self.look_up(fresh), strict=True))
-        # Python and the library class a few characters differently; texts that hold them are encoded whole.
-        self.odd.update(c for c in fresh if not c.isascii() and any(x.isalnum() and not x.isalpha() and not x.isdecimal() for x in c)
-                        or ODD_SPACE.search(c))
-        return [b"".join(map(self.kept.__getitem__, cs)) if self.odd.isdisjoint(cs) else self.look_up([t])[0]
-                for t, cs in zip(texts, chunks, strict=True)]
+        return [np.array(self.quick.encode_ordinary(t), dtype="<u4").tobytes() if COMMON.fullmatch(t) else self.look_up([t])[0] for t in texts]
 
     def look_up(self, texts: list[str]) -> list[bytes]:
         return [np.array(code.ids, dtype="<u4").tobytes()
@@ -83,12 +79,9 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def chunk_encoder(path: str) -> ChunkEncoder:
+def text_encoder(path: str) -> TextEncoder:
     """One encoder for each worker process, kept from task to task."""
-    return ChunkEncoder(path)
-
-
-ODD_SPACE = re.compile("[\x1c-\x1f]")  # white space to Python only
+    return TextEncoder(path)
 
 
 class Mixture:
@@ -103,10 +96,13 @@ class Mixture:
         self.targeted, self.parts = sum(targeted.values()), sum(targets[s] for s in targeted) or 1
         self.whole = tokens * self.parts
 
+    def credit(self, source: str, total: int) -> int:
+        """What a source of ``total`` tokens is credited for each window, in units of one token by ``whole``."""
+        return self.window * (self.targets[source] * self.targeted if source in self.targets else total * self.parts)
+
     def turns(self, source: str, total: int, start: int, end: int) -> Iterator[tuple[int, int, int]]:
         """Window, first token and end of each turn in which a source of ``total`` tokens gives ``start`` to ``end``."""
-        weight = self.targets[source] * self.targeted if source in self.targets else total * self.parts
-        credit, at = self.window * weight, start
+        credit, at = self.credit(source, total), start
         while at < end:
             windows = -(-(at + 1) * self.whole // credit)
             upto = min(end, windows * credit // self.whole)
@@ -114,14 +110,34 @@ class Mixture:
             at = upto
 
 
+class Places:
+    """Where the turns of a few sources begin in the packed stream, worked out window by window from their totals."""
+
+    def __init__(self, mixture: Mixture, totals: list[tuple[str, int]]):
+        self.whole = mixture.whole
+        self.sources = [(source, total, mixture.credit(source, total)) for source, total in sorted(totals, key=lambda t: (-t[1], t[0].encode()))]
+        self.known: dict[int, dict[str, int]] = {}
+
+    def shift(self, source: str, window: int) -> int:
+        """What to add to the place of a token among those of its source."""
+        if window not in self.known:
+            given = [min(total, window * credit // self.whole) for _, total, credit in self.sources]
+            at, shifts = sum(given), {}
+            for (name, total, credit), before in zip(self.sources, given, strict=True):
+                shifts[name] = at - before
+                at += min(total, (window + 1) * credit // self.whole) - before
+            self.known[window] = shifts
+        return self.known[window][source]
+
+
 TOKENS = "doc_id long, source string, task long, before long, n_tokens long, ids binary"
 TURNS = "source string, total long, window long, given long, n long"
-PARTS = "doc_id long, source string, doc_tokens long, window long, at long, first long, n long, ids binary"
+PARTS = "doc_id long, source string, doc_tokens long, window long, at long, first long, n long, shift long, ids binary"
 
 
 def _tokenise(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = chunk_encoder(SparkFiles.get(vocabulary)), TaskContext.get().partitionId()
+        encoder, task = text_encoder(SparkFiles.get(vocabulary)), TaskContext.get().partitionId()
         end, given = np.array([END_ID], dtype="<u4").tobytes(), defaultdict(int)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -152,17 +168,18 @@ def _schedule(mixture: Mixture):
     return run
 
 
-def _cut(mixture: Mixture):
-    """Documents cut where a turn of their source ends."""
+def _cut(mixture: Mixture, totals: list[tuple[str, int]] | None):
+    """Documents cut where a turn of their source ends, with their turn's place if the totals of all sources are given."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = Places(mixture, totals) if totals else None
         for batch in batches:
-            parts = ((doc, source, count, window, start - first, start, end - start, ids[4 * (start - first):4 * (end - first)])
+            parts = ((doc, source, count, window, start - first, start, end - start, places.shift(source, window) if places else None, ids[4 * (start - first):4 * (end - first)])
                      for doc, source, total, first, count, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True)
                      for window, start, end in mixture.turns(source, total, first, first + count))
             while rows := list(islice(parts, 10_000)):
-                types = [pa.int64(), pa.string(), *[pa.int64()] * 5, pa.binary()]
+                types = [pa.int64(), pa.string(), *[pa.int64()] * 6, pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                                 names=["doc_id", "source", "doc_tokens", "window", "at", "first", "n", "ids"])
+                                                 names=["doc_id", "source", "doc_tokens", "window", "at", "first", "n", "shift", "ids"])
 
     return run
 
@@ -183,12 +200,13 @@ def _place_turns(turns: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, targets: Mapping[str, int] | None = None,
-                   sequence: int = SEQUENCE, window: int = WINDOW) -> DataFrame:
+                   sequence: int = SEQUENCE, window: int = WINDOW, few_sources: int = FEW_SOURCES) -> DataFrame:
     """Pack every document; one row per piece.
 
     Reads ``doc_id``, ``source`` and ``text``. ``targets`` are positive whole numbers by source: the proportions in which
-    these sources share the part of a window that their tokens make up. All others are weighed by their tokens. Returns ``doc_id``, ``start``, ``length``,
-    ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``source``.
+    these sources share the part of a window that their tokens make up. All others are weighed by their tokens. The result
+    does not depend on ``few_sources``. Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``,
+    ``sequence_id``, ``offset`` and ``source``.
     """
     spark = docs.sparkSession
     work, name = run_dir(spark, "packing"), ship_file(spark, vocabulary)
@@ -209,15 +227,19 @@ def pack_documents(docs: DataFrame, vocabulary: str, targets: Mapping[str, int]
     targets = dict(targets or {})
     targeted = shares.where(F.col("source").isin(list(targets))).groupBy("source").agg(F.sum("n").alias("n")).collect() if targets else []
     mixture = Mixture(shares.agg(F.sum("n")).first()[0] or 0, targets, {r["source"]: r["n"] for r in targeted}, window)
-    turns = bases.select("source", "total").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source")
-    turns.mapInArrow(_schedule(mixture), TURNS).write.parquet(f"{work}/turns")
-    _place_turns(spark.read.parquet(f"{work}/turns")).write.parquet(f"{work}/places")
-    places = spark.read.parquet(f"{work}/places")
+    sources = bases.select("source", "total").distinct()
+    totals = [tuple(r) for r in sources.limit(few_sources + 1).collect()]
+    few = len(totals) <= few_sources
 
     parts = (tokens.join(bases, ["task", "source"])
              .select("doc_id", "source", "total", (F.col("base") + F.col("before")).alias("first"), "n_tokens", "ids")
-             .mapInArrow(_cut(mixture), PARTS).join(places, ["source", "window"])
-             .withColumn("place", F.col("first") + F.col("shift")).withColumn("end", F.col("place") + F.col("n")))
+             .mapInArrow(_cut(mixture, totals if few else None), PARTS))
+    if not few:
+        turns = sources.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source")
+        turns.mapInArrow(_schedule(mixture), TURNS).write.parquet(f"{work}/turns")
+        _place_turns(spark.read.parquet(f"{work}/turns")).write.parquet(f"{work}/places")
+        parts = parts.drop("shift").join(spark.read.parquet(f"{work}/places"), ["source", "window"])
+    parts = parts.withColumn("place", F.col("first") + F.col("shift")).withColumn("end", F.col("place") + F.col("n"))
     number = F.explode(F.sequence(F.expr(f"place div {sequence}"), F.expr(f"(end - 1) div {sequence}")))
     low, high = F.greatest("place", F.col("sequence_id") * sequence), F.least("end", (F.col("sequence_id") + 1) * sequence)
     ids = F.substr("ids", (4 * (F.col("low") - F.col("place")) + 1).cast("int"), (4 * F.col("length")).cast("int"))

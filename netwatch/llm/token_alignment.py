@@ -43,6 +43,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netwatch.llm.byte_tokens import token_bytes
 from netwatch.llm.piece_encoding import SPACE, ship_file
 from netwatch.session import run_dir
 
@@ -95,22 +96,11 @@ class SegmentAligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         import sentencepiece
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.bytewise = Tokenizer.from_file(byte_path)
         self.bytewise.encode_special_tokens = True  # their strings in a text are ordinary text
         self.piecewise = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        # Byte-level vocabularies write each byte as one visible sign: itself, or the next free one from 256 on.
-        signs, free = {}, 256
-        for byte in range(256):
-            if chr(byte) in ByteLevel.alphabet():
-                signs[chr(byte)] = byte
-            else:
-                signs[chr(free)], free = byte, free + 1
-        names = self.bytewise.get_vocab(with_added_tokens=False)
-        self.tokens = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.tokens[i] = bytes(map(signs.__getitem__, name))
+        self.tokens = token_bytes(self.bytewise)
         self.pieces = []
         for i in range(self.piecewise.vocab_size()):
             piece = self.piecewise.id_to_piece(i)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -203,12 +204,25 @@ def test_packing_places_every_token_once(docs, empty, texts):
         assert p["sequence_id"] * 2048 + p["offset"] == at and p["offset"] + p["length"] <= 2048
         at += p["length"]
         held[p["doc_id"]] += p["length"]
-    encoder = packing.ChunkEncoder(path)
+    encoder = packing.TextEncoder(path)
     plain = {i: len(encoder.look_up([t or ""])[0]) // 4 + 1 for i, t in texts.items()}
     assert held == plain
     odd = ["don't 'tis x's", "a\n\n The", " \n x", "x²3", "a\x1c b", *filter(None, texts.values())]
     assert encoder.encode(odd) == encoder.look_up(odd)
     assert packing.pack_documents(empty, path).count() == 0
+    for p in pieces:
+        ids = encoder.look_up([texts[p["doc_id"]] or ""])[0] + (1).to_bytes(4, "little")
+        assert p["doc_tokens"] == len(ids) // 4 and p["ids_crc32"] == zlib.crc32(ids[4 * p["start"]:4 * (p["start"] + p["length"])])
+    by_table = packing.pack_documents(docs, path, window=4096, few_sources=0).orderBy("sequence_id", "offset").collect()
+    assert by_table == pieces
+
+
+def test_both_libraries_give_the_same_ids():
+    encoder, rng = packing.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), np.random.default_rng(6)
+    common = [chr(i) for i in [*range(0x250), *range(0x2010, 0x2028), 0x20AC]]
+    some = ["".join(rng.choice(common, 60)) for _ in range(3000)] + [f"a{x}{y} {x}b{y}'s" for x in common[::3] for y in common[::7]]
+    some += ["x" * 50_000, " " * 50_000, "<|endoftext|>", "日本 ²"]
+    assert encoder.encode(some) == encoder.look_up(some)
 
 
 def given_in_first_part(pieces, part):
