@@ -10,10 +10,11 @@ also starts in a document with a smaller id; the first document keeps it.
    distinct one once, and their windows are compared word by word.  Around an
    anchor with very many words each window stands alone and goes by its own
    hash, since only equal windows need to meet.
-3. *Locate.* Each shard of anchors compiles its recurring windows into automata
-   and streams its passages through them, which yields the first document of
-   every window.  Documents then lose the words that a window of an earlier
-   document covers.
+3. *Locate.* Each shard -- the passages around one anchor -- compiles its recurring
+   windows into an automaton of its own and streams its passages through it, which
+   yields the first document of every window.  Documents then lose the words that a
+   window of an earlier document covers.  Shards are small, so the automata are too,
+   and every step in one looks at few branches.
 
 Equal passages are combined within each task before they are shuffled, so one
 that a third of all documents share costs its shard one row per task.
@@ -28,6 +29,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +44,10 @@ from netwatch.session import run_dir
 WINDOW = 13
 RUN = 5  # words in an anchor
 HELD = 2_000_000  # anchors a task gathers before it sends them, 16 bytes each
+NOWHERE = 2**63 - 1  # above every document
 FIRST_LETTER = 0xE000  # from here on every code point is a character
 WORD = re.compile(rb"[^ \t\n\x0b\f\r]+[ \t\n\x0b\f\r]*")
-AUTOMATON = 800_000  # words from which an automaton is compiled at a time, about 100 MB
-BUSY = 200_000  # words around an anchor from which its windows part; with AUTOMATON, fewer than there are letters
+BUSY = 200_000  # words around an anchor from which its windows part; fewer than there are letters
 
 
 def anchors(words: np.ndarray) -> np.ndarray:
@@ -154,14 +157,16 @@ def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(windows, pa.binary())], names=["doc_id", "version", "at", "passage"])
 
 
-def locate(passages: list[bytes], lows: list[int], highs: list[int]) -> list[np.ndarray]:
-    """First document of every window of each passage; -1 where a window occurs in one document only.
+def locate(passages: Sequence[bytes], lows: Sequence[int], highs: Sequence[int]) -> list[np.ndarray]:
+    """First document of every window of each passage; ``NOWHERE`` where a window occurs in one document only.
 
     ``lows`` and ``highs`` are the smallest and largest document of each passage. Words are mapped to single
     characters, so the automaton works on whole words.
     """
     import ahocorasick
 
+    if len(passages) == 1:  # nothing else could hold one of its windows
+        return [np.full(passages[0].count(b" ") - WINDOW + 2, lows[0] if lows[0] != highs[0] else NOWHERE, dtype=np.int64)]
     letters: dict[bytes, str] = {}
     texts = ["".join([letters.setdefault(w, chr(len(letters) + FIRST_LETTER)) for w in p.split(b" ")]) for p in passages]
     seen: dict[str, tuple[int, int]] = {}
@@ -174,7 +179,7 @@ def locate(passages: list[bytes], lows: list[int], highs: list[int]) -> list[np.
     for window, (low, high) in seen.items():
         if low != high:
             automaton.add_word(window, low)
-    found = [np.full(len(t) - WINDOW + 1, -1, dtype=np.int64) for t in texts]
+    found = [np.full(len(t) - WINDOW + 1, NOWHERE, dtype=np.int64) for t in texts]
     if len(automaton):
         automaton.make_automaton()
         for text, firsts in zip(texts, found, strict=True):
@@ -184,24 +189,22 @@ def locate(passages: list[bytes], lows: list[int], highs: list[int]) -> list[np.
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple] = []
-    n_words = 0
+    """Passages with a recurring window: the first document of each window, and the smallest of these.
 
-    def flush() -> pa.RecordBatch:
-        _, passages, lows, highs = zip(*held, strict=True)
-        found = locate(list(passages), list(lows), list(highs))
-        return pa.RecordBatch.from_arrays([pa.array(passages, pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())],
-                                          names=["passage", "firsts"])
+    The passages of a shard arrive next to each other.
+    """
+    def rows() -> Iterator[tuple[bytes, bytes, int]]:
+        arriving = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, shard in groupby(arriving, key=itemgetter(0)):
+            _, passages, lows, highs = zip(*shard, strict=True)
+            for passage, firsts in zip(passages, locate(passages, lows, highs), strict=True):
+                if (earliest := int(firsts.min())) != NOWHERE:
+                    yield passage, firsts.tobytes(), earliest
 
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if n_words >= AUTOMATON and row[0] != held[-1][0]:  # passages of one shard stay together
-                yield flush()
-                held, n_words = [], 0
-            held.append(row)
-            n_words += row[1].count(b" ") + 1
-    if held:
-        yield flush()
+    found = rows()
+    while some := list(islice(found, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), (pa.binary(), pa.binary(), pa.int64()), strict=True)],
+                                         names=["passage", "firsts", "earliest"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +216,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             covered = np.zeros(len(words) + 1, dtype=np.int64)
             for hit in found or ():
                 firsts = np.frombuffer(hit["firsts"], dtype=np.int64)
-                starts = hit["at"] + np.flatnonzero((firsts >= 0) & (firsts < doc))
+                starts = hit["at"] + np.flatnonzero(firsts < doc)
                 np.add.at(covered, starts, 1)
                 np.add.at(covered, starts + WINDOW, -1)
             gone = np.cumsum(covered)[:-1] > 0
@@ -252,9 +255,10 @@ def remove_repeated_passages(docs: DataFrame, busy: int = BUSY, carry: Sequence[
 
     distinct = pieces.groupBy("shard", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     firsts = distinct.repartition(buckets, "shard").sortWithinPartitions("shard").mapInArrow(
-        _locate, "passage binary, firsts binary")
+        _locate, "passage binary, firsts binary, earliest long")
     key = F.xxhash64("passage").alias("key"), F.xxhash64("passage", F.lit(1)).alias("check")
-    hits = (pieces.select("doc_id", "version", "at", *key).join(firsts.select(*key, "firsts"), ["key", "check"])
+    hits = (pieces.select("doc_id", "version", "at", *key).join(firsts.select(*key, "firsts", "earliest"), ["key", "check"])
+            .where("earliest < doc_id")
             .groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "firsts")).alias("hits")))
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
     return rows.join(hits, ["doc_id", "version"], "left").select("doc_id", "text", "hits", *carry).mapInArrow(

@@ -166,6 +166,13 @@ def test_stages_keep_each_row_once(spark):
     assert got == sorted([(0, own[0]), (0, own[1]), (7, own[2]), (8, own[3]), (8, own[4])])
 
 
+def test_negative_ids_come_first(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(3, passage), (-2, f"own {passage}"), (-1, passage)]
+    got = phrase_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {3: 20, -2: 0, -1: 20}
+
+
 def test_repeated_passages_window_by_window(docs):
     whole, parted = (phrase_dedup.remove_repeated_passages(docs, **how).collect() for how in ({}, {"busy": 50}))
     assert sorted(whole) == sorted(parted)
