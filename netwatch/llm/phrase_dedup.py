@@ -38,11 +38,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netwatch.llm.jaccard_join import text_parts
-from netwatch.llm.word_hashes import hash_runs, hash_words
+from netwatch.llm.word_hashes import hash_runs, hash_words, mix
 from netwatch.session import run_dir
 
 WINDOW = 13
 RUN = 5  # words in an anchor
+COMBINED = 64_000_000  # bytes of passages among which a task joins equal ones
 HELD = 2_000_000  # anchors a task gathers before it sends them, 16 bytes each
 NOWHERE = 2**63 - 1  # above every document
 FIRST_LETTER = 0xE000  # from here on every code point is a character
@@ -71,16 +72,32 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple]:
     return least[at], at, hashed
 
 
+PACKED = "bucket int, keys binary, docs binary"
+
+
+def _pack(by: np.ndarray, buckets: int, keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    """Anchors and their documents in one row for each bucket, dealt out by the values of ``by``."""
+    bucket = ((mix(by.view(np.uint64)) & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((docs, bucket))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(cuts))
+    picked = [order[cuts[b]:cuts[b + 1]] for b in full]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(full.astype(np.int32)), pa.array([keys[p].tobytes() for p in picked], pa.binary()),
+         pa.array([docs[p].tobytes() for p in picked], pa.binary())], names=["bucket", "keys", "docs"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    keys, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for batch in batches:
+        keys += [np.frombuffer(k, dtype=np.uint64) for k in batch.column(1).to_pylist()]
+        docs += [np.frombuffer(d, dtype=np.int64) for d in batch.column(2).to_pylist()]
+    return np.concatenate(keys), np.concatenate(docs)
+
+
 def _send(buckets: int):
     def flush(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-        bucket = ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((docs, bucket))
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        full = np.flatnonzero(np.diff(cuts))
-        picked = [order[cuts[b]:cuts[b + 1]] for b in full]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(full.astype(np.int32)), pa.array([keys[p].tobytes() for p in picked], pa.binary()),
-             pa.array([docs[p].tobytes() for p in picked], pa.binary())], names=["bucket", "keys", "docs"])
+        return _pack(keys, buckets, keys, docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -100,21 +117,24 @@ def _send(buckets: int):
     return run
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _recurring(buckets: int):
+    """Anchors that two documents have, with all of these, dealt out by document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs = _unpack(batches)
+        if len(keys):
+            order = np.lexsort((docs, keys))
+            keys, docs = keys[order], docs[order]
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            shared = np.repeat(docs[starts] != docs[starts + sizes - 1], sizes)
+            yield _pack(docs[shared], buckets, keys[shared], docs[shared])
+
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, its anchors that another document has too."""
-    keys, docs = [], []
-    for batch in batches:
-        keys += [np.frombuffer(k, dtype=np.uint64) for k in batch.column(1).to_pylist()]
-        docs += [np.frombuffer(d, dtype=np.int64) for d in batch.column(2).to_pylist()]
-    if not keys:
-        return
-    keys, docs = np.concatenate(keys), np.concatenate(docs)
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    sizes = np.diff(np.append(starts, len(keys)))
-    shared = np.repeat(docs[starts] != docs[starts + sizes - 1], sizes)
-    keys, docs = keys[shared], docs[shared]
+    keys, docs = _unpack(batches)
     order = np.argsort(docs, kind="stable")
     keys, docs = keys[order], docs[order]
     cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, dtype=np.int64)
@@ -122,7 +142,7 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for i in range(0, len(cuts), 10_000):
         part = slice(i, i + 10_000)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[cuts[part]]), pa.array([keys[a:b].tobytes() for a, b in zip(cuts[part], ends[part], strict=True)], pa.binary())],
+            [pa.array(docs[cuts[part]]), pa.array([keys[a:b].tobytes() for a, b in zip(cuts[part], ends[part], strict=False)], pa.binary())],
             names=["doc_id", "shared"])
 
 
@@ -133,7 +153,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner = np.searchsorted(places, at, side="right") - 1
         cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])) if len(keys) else at
         lasts = np.append(cuts[1:], len(keys)) - 1
-        shared = [np.frombuffer(b"".join(s), dtype=np.uint64) for s in part.column(2).to_pylist()]
+        shared = [np.frombuffer(s, dtype=np.uint64) for s in part.column(2).to_pylist()]
         bounds = np.searchsorted(owner[cuts], np.arange(part.num_rows + 1)) if len(cuts) else np.zeros(part.num_rows + 1, dtype=int)
         chosen = np.concatenate([i + np.flatnonzero(np.isin(keys[cuts[i:j]], s)) for i, j, s in zip(bounds, bounds[1:], shared, strict=False)])
         raw, chosen = data.tobytes(), chosen.astype(np.int64)
@@ -157,6 +177,25 @@ def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(windows, pa.binary())], names=["doc_id", "version", "at", "passage"])
 
 
+DISTINCT = "shard long, passage binary, low long, high long"
+
+
+def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal passages of one task joined, with their smallest and largest document."""
+    def flush() -> Iterator[pa.RecordBatch]:
+        joined = pa.Table.from_batches(held).group_by(["shard", "passage"]).aggregate([("doc_id", "min"), ("doc_id", "max")])
+        yield from joined.select(["shard", "passage", "doc_id_min", "doc_id_max"]).rename_columns(["shard", "passage", "low", "high"]).to_batches(10_000)
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > COMBINED:
+            yield from flush()
+            held = []
+    if held:
+        yield from flush()
+
+
 def locate(passages: Sequence[bytes], lows: Sequence[int], highs: Sequence[int]) -> list[np.ndarray]:
     """First document of every window of each passage; ``NOWHERE`` where a window occurs in one document only.
 
@@ -196,7 +235,11 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple[bytes, bytes, int]]:
         arriving = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for _, shard in groupby(arriving, key=itemgetter(0)):
-            _, passages, lows, highs = zip(*shard, strict=True)
+            known: dict[bytes, tuple[int, int]] = {}
+            for _, passage, low, high in shard:
+                a, b = known.get(passage, (low, high))
+                known[passage] = min(a, low), max(b, high)
+            passages, (lows, highs) = list(known), zip(*known.values(), strict=True)
             for passage, firsts in zip(passages, locate(passages, lows, highs), strict=True):
                 if (earliest := int(firsts.min())) != NOWHERE:
                     yield passage, firsts.tobytes(), earliest
@@ -238,8 +281,8 @@ def remove_repeated_passages(docs: DataFrame, busy: int = BUSY, carry: Sequence[
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"),
                        F.xxhash64(docs["text"]).alias("version"), *carry)  # rows that share an id may differ in text
-    shared = (rows.where("doc_id is not null").mapInArrow(_send(buckets), "bucket int, keys binary, docs binary").repartition(buckets, "bucket")
-              .mapInArrow(_recurring, "doc_id long, shared binary").groupBy("doc_id").agg(F.collect_list("shared").alias("shared")))
+    shared = (rows.where("doc_id is not null").mapInArrow(_send(buckets), PACKED).repartition(buckets, "bucket")
+              .mapInArrow(_recurring(buckets), PACKED).repartition(buckets, "bucket").mapInArrow(_by_document, "doc_id long, shared binary"))
     rows.join(shared, "doc_id").select("doc_id", "text", "shared", "version").mapInArrow(
         _passages, "doc_id long, version long, at long, anchor long, n_words long, passage binary").write.option("compression", "zstd").parquet(f"{work}/all")
     passages = spark.read.parquet(f"{work}/all")
@@ -253,7 +296,7 @@ def remove_repeated_passages(docs: DataFrame, busy: int = BUSY, carry: Sequence[
         pieces = (pieces.join(crowded, pieces["shard"] == crowded["anchor"], "left_anti")
                   .unionByName(windows.withColumn("shard", F.xxhash64("passage"))))
 
-    distinct = pieces.groupBy("shard", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    distinct = pieces.select("shard", "passage", "doc_id").mapInArrow(_combine, DISTINCT)
     firsts = distinct.repartition(buckets, "shard").sortWithinPartitions("shard").mapInArrow(
         _locate, "passage binary, firsts binary, earliest long")
     key = F.xxhash64("passage").alias("key"), F.xxhash64("passage", F.lit(1)).alias("check")
