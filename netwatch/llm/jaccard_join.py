@@ -47,7 +47,7 @@ WORDS = 5  # words in a shingle
 SMALL_GROUP = 12  # documents of a part among which every pair is a candidate
 BLOCK = 512  # documents of a crowd that are compared with as many others at a time
 MOST_BITS = 1 << 16  # of a bit sketch
-HELD_KEYS = 2_000_000  # sketch parts a task gathers before it sends them, 16 bytes each
+HELD_KEYS = 500_000  # sketch parts a task gathers before it sends them, 16 bytes each
 
 
 def _bands(largest: int) -> tuple[np.ndarray, np.ndarray]:

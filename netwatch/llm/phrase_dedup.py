@@ -43,8 +43,8 @@ from netwatch.session import run_dir
 
 WINDOW = 13
 RUN = 5  # words in an anchor
-COMBINED = 64_000_000  # bytes of passages among which a task joins equal ones
-HELD = 2_000_000  # anchors a task gathers before it sends them, 16 bytes each
+COMBINED = 16_000_000  # bytes of passages among which a task joins equal ones
+HELD = 500_000  # anchors a task gathers before it sends them, 16 bytes each
 NOWHERE = 2**63 - 1  # above every document
 FIRST_LETTER = 0xE000  # from here on every code point is a character
 WORD = re.compile(rb"[^ \t\n\x0b\f\r]+[ \t\n\x0b\f\r]*")
