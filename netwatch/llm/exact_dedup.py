@@ -14,7 +14,9 @@ combined within each task first, so no task gathers a large group.
 
 Null text counts as the empty text; empty texts are equal to each other.  Of
 equal texts the row with the largest id stays.  Rows that share an id and a
-text form one group and all of them are marked as kept or dropped alike.  An
+text form one group and all of them are marked as kept or dropped alike.  Rows
+without an id stay only if no equal text has one; their ``keep_id`` is null
+then.  Texts may be of any length, since only suspects are moved.  An
 empty table gives an empty result; other columns of the input are ignored.
 """
 
@@ -68,19 +70,19 @@ def decode_sorted(code: bytes) -> np.ndarray:
     return np.concatenate([[np.uint64(first)], np.uint64(first) + np.cumsum(steps, dtype=np.uint64)])
 
 
-SENT = "sender long, owner int, codes binary, repeated binary, ids binary, hashes binary, places binary"
+SENT = "sender long, owner int, codes binary, repeated binary, ids binary, has_id binary, hashes binary, places binary"
 
 
 def _send(owners: int):
     """Turn (id, SHA-256) rows into one row per sender and owner.
 
     ``codes`` are the coded fingerprints, ``repeated`` one byte for each that says whether this sender holds it
-    twice; ``ids``, ``hashes`` and ``places`` (of the fingerprint) stay with the sender.
+    twice; ``ids``, ``has_id`` (one byte each), ``hashes`` and ``places`` (of the fingerprint) stay with the sender.
     """
-    def flush(sender: int, ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    def flush(sender: int, ids: np.ndarray, has_id: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         prints = np.ascontiguousarray(hashes[:, :8]).view(">u8").ravel().astype(np.uint64)
         order = np.argsort(prints, kind="stable")
-        ids, hashes, prints = ids[order], hashes[order], prints[order]
+        ids, has_id, hashes, prints = ids[order], has_id[order], hashes[order], prints[order]
         owner = ((prints >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(owner, np.arange(owners + 1))
         rows = []
@@ -88,18 +90,19 @@ def _send(owners: int):
             part = slice(cuts[k], cuts[k + 1])
             values, places, counts = np.unique(prints[part], return_inverse=True, return_counts=True)
             rows.append((sender, int(k), encode_sorted(values), (counts > 1).astype(np.uint8).tobytes(),
-                         ids[part].tobytes(), hashes[part].tobytes(), places.astype("<i4").tobytes()))
+                         ids[part].tobytes(), has_id[part].tobytes(), hashes[part].tobytes(), places.astype("<i4").tobytes()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32()] + [pa.binary()] * 5, strict=True)],
-            names=["sender", "owner", "codes", "repeated", "ids", "hashes", "places"])
+            [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32()] + [pa.binary()] * 6, strict=True)],
+            names=["sender", "owner", "codes", "repeated", "ids", "has_id", "hashes", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, sent, held, rows = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
             if batch.num_rows:
-                ids = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")
+                ids = batch.column(0).fill_null(0).to_numpy().astype("<i8")
+                has_id = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
                 hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint8).reshape(-1, 32)
-                held.append((ids, hashes))
+                held.append((ids, has_id, hashes))
                 rows += len(ids)
             if rows >= SENDER_ROWS:
                 yield flush(task << 24 | sent, *map(np.concatenate, zip(*held, strict=True)))
@@ -139,13 +142,13 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Senders: one row per document, with whether its text may occur elsewhere."""
     for batch in batches:
-        for ids, hashes, places, repeated, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for ids, has_id, hashes, places, repeated, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             twice = np.frombuffer(repeated, dtype=np.uint8).astype(bool)
             twice |= np.unpackbits(np.frombuffer(shared, dtype=np.uint8), count=len(twice)).astype(bool)
             rows = np.frombuffer(ids, dtype="<i8")
             digests = pa.FixedSizeBinaryArray.from_buffers(pa.binary(32), len(rows), [None, pa.py_buffer(hashes)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), digests.cast(pa.binary()), pa.array(twice[np.frombuffer(places, dtype="<i4")])],
+                [pa.array(rows, mask=np.frombuffer(has_id, dtype=bool) ^ True), digests.cast(pa.binary()), pa.array(twice[np.frombuffer(places, dtype="<i4")])],
                 names=["doc_id", "digest", "suspect"])
 
 
@@ -165,26 +168,27 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
     answers = (sent.select("sender", "owner", "codes").repartition(owners, "owner").sortWithinPartitions("owner")
                .mapInArrow(_answer, "sender long, owner int, shared binary"))
-    marked = (sent.join(answers, ["sender", "owner"]).select("ids", "hashes", "places", "repeated", "shared")
+    marked = (sent.join(answers, ["sender", "owner"]).select("ids", "has_id", "hashes", "places", "repeated", "shared")
               .mapInArrow(_mark, "doc_id long, digest binary, suspect boolean"))
     marks = run_dir(spark, "suspects")
     marked.write.parquet(marks)
     marked = spark.read.parquet(marks)
 
     suspects = marked.where("suspect").select("doc_id").distinct()
-    groups = (docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"))
-              .join(suspects, "doc_id", "left_semi")
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), text.alias("text"))
+    groups = (texts.join(suspects, "doc_id", "left_semi").unionByName(texts.where("doc_id is null"))  # no id to join on: all are suspects
               .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size"))
     found = marked.join(groups, "digest", "left")
     keep = F.coalesce("keep_id", "doc_id")
     return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-                        (keep == F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+                        keep.eqNullSafe(F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows with one id and text, one."""
     key = ["_id", "_digest"]
-    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    kept = find_exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
     rows = docs.withColumns({"_id": docs["doc_id"].cast("long"), "_digest": F.sha2(F.coalesce(docs["text"], F.lit("")), 256)})
-    return rows.dropDuplicates(key).join(kept, key, "left_semi").drop(*key)
+    same = F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest"))
+    return rows.dropDuplicates(key).join(kept, same, "left_semi").drop(*key)
