@@ -10,29 +10,33 @@ a bounded size; every text is scored whole.
 
 Null texts and texts without a letter get ``und`` and score 0.  Ties go to the
 language whose name comes first.  Without any labelled text every prediction is
-``und``.  Repeated rows are predicted alike, an empty table gives an empty
+``und``.  Raised digits, fractions and Roman numeral signs are not letters.
+Repeated rows are predicted alike, an empty table gives an empty
 result, and other columns of the input are ignored.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST = 5  # letters of the longest n-gram
 SAMPLE_PER_LANGUAGE = 1000  # labelled documents to fit on, expected number for each language
-MOST_TERMS = 100_000  # words, and n-grams, that the model keeps: those most frequent in the sample
+MOST_TERMS = 100_000  # words, and n-grams, that the model keeps for each language: those most frequent in its sample
 KEPT_WORDS = 300_000  # scored words kept in one worker
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Patterns take number signs such as a raised 2 for word characters.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{SIGNS}]+")
 
 
 @dataclass
@@ -89,20 +93,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``sample`` documents of each language.
 
-    Reads ``doc_id``, ``lang`` and ``text``; rows without a language or text are left out.
+    Reads ``doc_id``, ``lang`` and ``text``; rows without a language or text are left out.  Rows without an id are
+    drawn by their place in the table.
     """
     rows = labelled.select(F.col("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text")).where("lang is not null")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()  # one row per language
     share = F.coalesce(*[F.when(F.col("lang") == r["lang"], min(1.0, sample / r["n"])) for r in sizes], F.lit(0.0))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+    drawn = F.pmod(F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id())), F.lit(1_000_000)) < share * 1_000_000
     languages = sorted(r["lang"] for r in sizes)
     by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"in_{i}") for i, lang in enumerate(languages)]
     counts = (rows.where(drawn & F.col("text").isNotNull()).select("lang", "text")
               .mapInArrow(_count, "lang string, is_word boolean, term string, n long")
-              .groupBy("is_word", "term").agg(F.sum("n").alias("all"), *by_language)).persist()
+              .groupBy("lang", "is_word", "term").agg(F.sum("n").alias("n"))).persist()
+    place = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "term"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= MOST_TERMS).select("is_word", "term")
+    kept = counts.join(frequent, ["is_word", "term"], "left_semi").groupBy("is_word", "term").agg(*by_language)
 
     def table(is_word: bool) -> tuple[dict[str, int], np.ndarray]:
-        top = counts.where(F.col("is_word") == is_word).orderBy(F.desc("all"), "term").limit(MOST_TERMS).drop("is_word", "all").toArrow()
+        top = kept.where(F.col("is_word") == is_word).drop("is_word").toArrow()
         seen = np.array([c.to_numpy() for c in top.columns[1:]], dtype=float).reshape(len(languages), top.num_rows).T + 0.5
         return {term: i for i, term in enumerate(top.column(0).to_pylist())}, np.log(seen / seen.sum(axis=0)) if len(seen) else seen
 
@@ -117,7 +125,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str
 
     The score is the chosen language's share of the evidence per word, from 0 to 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * MOST_TERMS terms
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * MOST_TERMS terms for each language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
