@@ -7,7 +7,8 @@ symbol pairs, ordered by score and then by position, is merged until no pair is
 in the vocabulary.  Characters that stay unknown become byte pieces.
 
 The segments that are new in an Arrow batch are also encoded by the
-``sentencepiece`` library, and a difference stops the job.
+``sentencepiece`` library, and a difference stops the job.  The library decodes
+the ids of each whole text.
 
 Null text counts as empty.  An empty text has the end id only.  Repeated rows
 are encoded alike, an empty table gives an empty result, and other columns of
@@ -19,9 +20,12 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 SHORT = 48  # symbols up to which a list serves better than a heap
-# Segments kept for reuse in one worker, about 250 bytes each; the store starts anew when it is full.
+# Segments kept for reuse in one worker, about 200 bytes each; the store starts anew when it is full.
 KEPT_SEGMENTS = 600_000
 
 
@@ -53,7 +57,7 @@ class PieceCodec:
         self.ids = {self.names[i]: i for i in plain}
         self.scores = {self.names[i]: self.library.get_score(i) for i in plain}
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(size) if self.library.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.decimal = [str(i) for i in range(size)]
         pairs = {(a, b) for name in self.ids for a, b in zip(name, name[1:], strict=False) if a != SPACE}
         # Signs such as a raised 2 count as word characters in patterns; here they go with the other signs.
         signs = "\\d_" + "".join(sorted({c for pair in pairs for c in pair if c.isalnum() and not c.isalpha() and not c.isdecimal()}))
@@ -61,8 +65,9 @@ class PieceCodec:
         mixed = any(bool(letter.match(a)) != bool(letter.match(b)) for a, b in pairs)
         self.cut = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if mixed else
                               f"{SPACE}*[^\\W{signs}]+|{SPACE}*(?:[^\\w{SPACE}]|[{signs}])+|{SPACE}+")
-        self.kept: dict[str, str] = {}  # decimal ids of a segment
-        self.changed: dict[str, str] = {}  # decoded text of the segments that do not decode to themselves
+        # Row of each known segment; row k's ids are those from starts[k] to starts[k + 1] in known_ids.
+        self.rows: dict[str, int] = {}
+        self.starts, self.known_ids = array("q", [0]), array("i")
 
     def merge(self, segment: str) -> list[int]:
         """Piece ids of a segment, in which spaces are written as the space mark."""
@@ -112,47 +117,49 @@ class PieceCodec:
 
     def name(self, symbols: Iterable[str]) -> list[int]:
         """Ids of merged symbols; an unknown character becomes its UTF-8 bytes."""
-        ids = []
-        for symbol in symbols:
-            if symbol in self.ids:
-                ids.append(self.ids[symbol])
-            else:
-                ids.extend(self.bytes[b] for b in symbol.encode())
+        symbols = list(symbols)
+        ids = list(map(self.ids.get, symbols))
+        if None in ids:
+            ids = [i for symbol, known in zip(symbols, ids, strict=True)
+                   for i in ([self.bytes[b] for b in symbol.encode()] if known is None else [known])]
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of piece ids, with spaces for space marks."""
-        out = bytearray()
-        for i in ids:
-            out += bytes([self.byte_of[i]]) if i in self.byte_of else self.names[i].replace(SPACE, " ").encode()
-        return out.decode("utf-8", "replace")
-
     def learn(self, segments: set[str]) -> None:
         """Encode segments that are new and compare them with the library."""
-        if len(self.kept) + len(segments) > KEPT_SEGMENTS:
-            self.kept.clear()
-            self.changed.clear()
-        fresh = [s for s in segments if s not in self.kept]
-        # The library puts a space mark before every text; a line break before the segment keeps that mark apart.
-        head = len(self.library.encode("\n"))
-        for segment, known in zip(fresh, self.library.encode(["\n" + s for s in fresh], num_threads=1), strict=True):
-            ids = self.merge(segment)
-            if ids != known[head:]:
-                raise ValueError(f"segment {segment!r} is encoded as {ids}, by the library as {known[head:]}")
-            self.kept[segment] = " ".join(map(str, ids))
-            decoded = self.decode(ids)
-            if decoded != segment.replace(SPACE, " "):
-                self.changed[segment] = decoded
+        if len(self.rows) + len(segments) > KEPT_SEGMENTS:
+            self.rows.clear()
+            self.starts, self.known_ids = array("q", [0]), array("i")
+        fresh = [s for s in segments if s not in self.rows]
+        # The library puts a space mark before every text; line breaks keep that mark and the segments apart.
+        head = self.library.encode("\n")
+        for at in range(0, len(fresh), 64):
+            part = fresh[at:at + 64]
+            merged = [self.merge(segment) for segment in part]
+            if self.library.encode("\n" + "\n".join(part)) != head[:-1] + [i for ids in merged for i in (head[-1], *ids)]:
+                for segment, ids in zip(part, merged, strict=True):
+                    if (known := self.library.encode("\n" + segment)[len(head):]) != ids:
+                        raise ValueError(f"segment {segment!r} is encoded as {ids}, by the library as {known}")
+            for segment, ids in zip(part, merged, strict=True):
+                self.rows[segment] = len(self.rows)
+                self.known_ids.extend(ids)
+                self.starts.append(len(self.known_ids))
 
     def segments(self, text: str) -> list[str]:
         """The text with space marks, one of them put before it, cut into segments."""
         return self.cut.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def read_back(self, segments: list[str]) -> str:
-        """Decoded text of encoded segments, without the mark that was put before it."""
-        if self.changed:
-            segments = [self.changed.get(s, s) for s in segments]
-        return "".join(segments).replace(SPACE, " ")[1:]
+    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """Ids of whole texts, the end id last."""
+        cut = [self.segments(text) for text in texts]
+        self.learn(set().union(*cut))
+        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(cut)), np.int64)
+        starts = np.array(self.starts)
+        sizes = starts[rows + 1] - starts[rows]
+        ends = np.concatenate([[0], np.cumsum(sizes)])  # of each segment's ids among those of all texts
+        ids = np.frombuffer(self.known_ids, np.int32)[np.repeat(starts[rows] - ends[:-1], sizes) + np.arange(ends[-1])] if len(rows) else rows
+        last = ends[np.cumsum([0, *map(len, cut)])]
+        for start, end in zip(last, last[1:], strict=False):
+            yield [*ids[start:end].tolist(), self.library.eos_id()]
 
 
 @lru_cache(maxsize=1)
@@ -168,16 +175,17 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(SparkFiles.get(name))
-        end = str(codec.library.eos_id())
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [codec.segments(t or "") for t in part.column(1).to_pylist()]
-                codec.learn({s for segments in texts for s in segments})
-                ids = [" ".join([*map(codec.kept.__getitem__, segments), end]) for segments in texts]
+                written, counts, decoded = [], [], []
+                for ids in codec.encode(t or "" for t in part.column(1).to_pylist()):
+                    written.append(" ".join(map(codec.decimal.__getitem__, ids)))
+                    counts.append(len(ids))
+                    decoded.append(codec.library.decode(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids), pa.array([i.count(" ") + 1 for i in ids], pa.int64()),
-                     pa.array(map(codec.read_back, texts), pa.string())], names=["doc_id", "ids", "n_tokens", "decoded"])
+                    [part.column(0), pa.array(written, pa.string()), pa.array(counts, pa.int64()), pa.array(decoded, pa.string())],
+                    names=["doc_id", "ids", "n_tokens", "decoded"])
 
     name = ship_file(docs.sparkSession, model_path)
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
