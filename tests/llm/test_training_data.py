@@ -63,6 +63,17 @@ def test_exact_copies(docs, empty, texts):
     assert exact_dedup.find_exact_copies(empty).count() == 0
 
 
+def test_exact_copies_without_an_id(spark):
+    rows = [(2**60 + 1, "a"), (2**60 + 3, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (5, None), (None, "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = Counter((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.find_exact_copies(frame).collect())
+    top = 2**60 + 3
+    assert got == Counter([(2**60 + 1, top, 3, False), (top, top, 3, True), (None, top, 3, False), (None, None, 2, True), (None, None, 2, True),
+                           (None, None, 1, True), (5, 5, 2, True), (None, 5, 2, False)])
+    left = [tuple(r) for r in exact_dedup.drop_exact_copies(frame).collect()]
+    assert Counter(left) == Counter([(top, "a"), (None, "b"), (None, "c"), (5, None)])
+
+
 def test_fingerprint_code_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 500):
@@ -280,18 +291,57 @@ def test_token_counts_are_those_of_the_best_segmentation():
     assert counter.count(["é"]) == {"é": 2}
 
 
+def test_token_counts_of_a_table(docs, empty, texts):
+    """Scores are log frequencies over all texts; odd, long and repeated texts are counted whole."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    codec = piece_encoding.PieceCodec(path)
+    seen = Counter(i for t in texts.values() for i in codec.library.encode(t or ""))
+    total = sum(seen[i] + 0.5 for i in codec.ids.values())
+    scores = token_counts.piece_scores(docs, path)
+    assert scores.keys() == codec.ids.keys()
+    assert all(abs(scores[piece] - np.log((seen[i] + 0.5) / total)) < 1e-9 for piece, i in codec.ids.items())
+
+    longest = max(map(len, scores))
+
+    def fewest(text):
+        """Tokens of the best segmentation of the whole text, without pre-tokens or a trie."""
+        marked, best = ("▁" + text.replace(" ", "▁") if text else ""), [(0.0, 0)]
+        for end in range(1, len(marked) + 1):
+            char = marked[end - 1]
+            options = [(best[k][0] + scores[marked[k:end]], best[k][1] + 1) for k in range(max(0, end - longest), end) if marked[k:end] in scores]
+            if char not in scores:
+                options.append((best[-1][0] + min(scores.values()) - token_counts.UNKNOWN_PENALTY, best[-1][1] + len(char.encode())))
+            best.append(max(options, key=lambda option: option[0]))
+        return best[-1]
+
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, path).collect()}
+    short = [i for i, t in texts.items() if len(t or "") < 400]
+    assert len(got) == len(texts) and {i: got[i] for i in short} == {i: fewest(texts[i] or "")[1] for i in short}
+    assert token_counts.count_tokens(empty, path).count() == piece_encoding.encode_texts(empty, path).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     alphabets = {"aa": "aeiouklm", "bb": "aeiourst"}
     rows = [(i, " ".join("".join(rng.choice(list(alphabets[lang]), 5)) for _ in range(20)), lang)
             for i in range(200) for lang in ["ab"[i % 2] * 2]]
-    table = spark.createDataFrame(rows + [(200, None, "aa"), (201, "12 !", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame(rows + [(200, None, "aa"), (201, "12 ! ² ½ Ⅷ", None)], "doc_id long, text string, lang string")
     model = language_id.fit_languages(table.where("doc_id < 100"))
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_languages(table, model).collect()}
     assert got[200] == got[201] == "und"
     assert sum(got[i] == lang for i, _, lang in rows[100:]) >= 98
 
 
+def test_small_languages_keep_their_terms(spark, monkeypatch):
+    """The bound on terms holds for each language, and rows without an id do not all enter the sample."""
+    monkeypatch.setattr(language_id, "MOST_TERMS", 3)
+    rows = [(None, "one two three", "big")] * 400 + [(i, "uno due tre", "small") for i in range(4)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
+    assert set(model.words) == {"one", "two", "three", "uno", "due", "tre"}
+    seen = np.exp(model.word_scores[model.words["one"]] - model.word_scores[model.words["uno"]])[0] / 2
+    assert 50 < seen < 150
+
+
 def test_main_text(spark):
     menu = "all of our many pages are listed here for you"
     pages = [
@@ -318,7 +368,15 @@ def test_text_that_few_pages_share_stays(spark):
 @pytest.mark.parametrize("html, want", [
     ('<div class="content-sidebar-wrap"><p>text</p></div>', (False, ["text"])),
     ('<div class="has-sidebar"><article>text</article></div>', (True, ["text"])),
-    ('<form id="page"><div class="sidebar"><p>aside</p></div><div class="comments"><article>long text</article></div></form>', (True, ["long text"])),
+    ('<form id="page"><div class="sidebar"><p>aside</p></div><div class="menu"><article>long text</article></div></form>', (True, ["long text"])),
+    ('<form id="page"><p>text</p><div class="comments"><article>made-up reply</article></div></form>', (False, ["text"])),
+    ('<article class="post"><h1>title</h1><div class="section-header">part</div><p>text</p></article><div class="comments-area"><ol class="comment-list">'
+     '<li class="comment"><article class="comment-body"><p>a made-up reply that is longer than the text</p></article></ol></div>', (True, ["title", "part", "text"])),
+    ('<div class="entry">text</div><section id="comments"><article class="comment-body">made-up reply, longer</article></section>', (False, ["text"])),
+    ('<article><p>text</p></article><aside><article>teaser</article></aside>', (True, ["text"])),
+    ('<p>text</p><aside><article>a longer teaser</article></aside>', (False, ["text"])),
+    *((f'<article><p>text</p><div class="{name}">other</div></article>', (True, ["text"]))
+      for name in ("user-comments", "comments-section", "ad-slot", "advertisement-block")),
     ("<form><nav>menu</nav><main><p>text</p></main></form>", (False, ["text"])),
     ('<p>the text of the page</p><div class="related"><article>teaser</article></div>', (False, ["the text of the page"])),
     ('<div class="wide cookie-notice">ok?</div><div class="site-header">name</div><p>text</p>', (False, ["text"])),
