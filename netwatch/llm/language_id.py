@@ -18,25 +18,30 @@ result, and other columns of the input are ignored.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST = 5  # letters of the longest n-gram
 SAMPLE_PER_LANGUAGE = 1000  # labelled documents to fit on, expected number for each language
-MOST_TERMS = 100_000  # words, and n-grams, that the model keeps for each language: those most frequent in its sample
+MOST_TERMS = 100_000  # words, and n-grams, that the model keeps: those most frequent in the sample
 KEPT_WORDS = 300_000  # scored words kept in one worker
 
-# Patterns take number signs such as a raised 2 for word characters.
-SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{SIGNS}]+")
+WORDS = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    words = WORDS.findall(text.lower())
+    if not "".join(words).isalpha():  # patterns take number signs such as a raised 2 for letters
+        words = [part for word in words for part in "".join(c if c.isalpha() else " " for c in word).split()]
+    return words
 
 
 @dataclass
@@ -77,7 +82,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: dict[str, Counter] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
+            words.setdefault(lang, Counter()).update(words_of(text))
         rows = []
         for lang, counts in words.items():
             grams: Counter = Counter()
@@ -104,13 +109,10 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Lan
     by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"in_{i}") for i, lang in enumerate(languages)]
     counts = (rows.where(drawn & F.col("text").isNotNull()).select("lang", "text")
               .mapInArrow(_count, "lang string, is_word boolean, term string, n long")
-              .groupBy("lang", "is_word", "term").agg(F.sum("n").alias("n"))).persist()
-    place = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "term"))
-    frequent = counts.withColumn("place", place).where(F.col("place") <= MOST_TERMS).select("is_word", "term")
-    kept = counts.join(frequent, ["is_word", "term"], "left_semi").groupBy("is_word", "term").agg(*by_language)
+              .groupBy("is_word", "term").agg(F.sum("n").alias("all"), *by_language)).persist()
 
     def table(is_word: bool) -> tuple[dict[str, int], np.ndarray]:
-        top = kept.where(F.col("is_word") == is_word).drop("is_word").toArrow()
+        top = counts.where(F.col("is_word") == is_word).orderBy(F.desc("all"), "term").limit(MOST_TERMS).drop("is_word", "all").toArrow()
         seen = np.array([c.to_numpy() for c in top.columns[1:]], dtype=float).reshape(len(languages), top.num_rows).T + 0.5
         return {term: i for i, term in enumerate(top.column(0).to_pylist())}, np.log(seen / seen.sum(axis=0)) if len(seen) else seen
 
@@ -125,7 +127,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str
 
     The score is the chosen language's share of the evidence per word, from 0 to 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * MOST_TERMS terms for each language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 2 * MOST_TERMS terms
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -134,7 +136,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, carry: Sequence[str
         for batch in batches:
             found, scores = [], []
             for text in batch.column(1).to_pylist():
-                words = LETTERS.findall(text.lower()) if text else []
+                words = words_of(text) if text else []
                 if not words or not model.languages:
                     found.append(UNKNOWN)
                     scores.append(0.0)

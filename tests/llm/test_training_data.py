@@ -332,9 +332,7 @@ def test_languages_of_held_out_texts(spark):
     assert sum(got[i] == lang for i, _, lang in rows[100:]) >= 98
 
 
-def test_small_languages_keep_their_terms(spark, monkeypatch):
-    """The bound on terms holds for each language, and rows without an id do not all enter the sample."""
-    monkeypatch.setattr(language_id, "MOST_TERMS", 3)
+def test_rows_without_an_id_are_sampled(spark):
     rows = [(None, "one two three", "big")] * 400 + [(i, "uno due tre", "small") for i in range(4)]
     model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
     assert set(model.words) == {"one", "two", "three", "uno", "due", "tre"}
