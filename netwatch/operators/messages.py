@@ -32,7 +32,8 @@ def batch_latency(offsets: DataFrame, messages: DataFrame, commits: DataFrame) -
 
     ``offsets`` has the range each batch reads of each partition (``start_offset`` to below ``end_offset``).  Ranges may
     overlap.  They are cut at multiples of ``OFFSETS_TOGETHER``, so that messages find theirs by equal keys, and a
-    partition with most of the messages is spread over tasks.
+    partition with most of the messages is spread over tasks.  Both sides are sorted: compressed messages look small
+    enough to be sent to every task, but are not.
     """
     committed = commits.groupBy("batch_id").agg(F.max("committed_at").alias("committed_at"))
     batches = offsets.select("batch_id").distinct().join(committed, "batch_id", "left")
@@ -45,7 +46,7 @@ def batch_latency(offsets: DataFrame, messages: DataFrame, commits: DataFrame) -
     sent = F.nullif(F.unix_micros("timestamp"), F.lit(NO_TIME))
     judged = (with_validity(messages.select("partition", "offset", sent.alias("sent"), "value"), keep=["partition", "offset", "sent"])
               .withColumn("part", part))
-    read = (judged.join(ranges, ["partition", "part"])
+    read = (judged.join(ranges.hint("merge"), ["partition", "part"])
             .where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))))
     lag = (F.unix_micros("committed_at") - F.col("sent")) / F.lit(1e6)
     figures = read.groupBy("batch_id").agg(
