@@ -168,8 +168,11 @@ def centroid_table(spark, model: KMeansModel, cluster: str = "cluster") -> DataF
 
 
 def attach_centroids(assigned: DataFrame, centers: DataFrame, cluster: str = "cluster") -> DataFrame:
-    """Left join each assigned row with its cluster's centre."""
-    return assigned.join(centers, cluster, "left")
+    """Left join each assigned row with its cluster's centre.
+
+    The few centres go to every task; a shuffle would bring all rows of a cluster into one.
+    """
+    return assigned.join(F.broadcast(centers), cluster, "left")
 
 
 @dataclass

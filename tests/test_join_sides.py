@@ -1,9 +1,10 @@
-"""Large sides of joins are not collected to be sent around."""
+"""Large sides of joins stay on their tasks: neither collected to be sent around, nor dealt out by a handful of keys."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from netwatch.operators.anomaly import attach_centroids
 from netwatch.operators.messages import batch_latency
 
 
@@ -21,3 +22,11 @@ def test_messages_of_batches_are_not_broadcast(spark, tmp_path):
     found = batch_latency(offsets, spark.read.parquet(f"{tmp_path}/messages"), commits)
     assert "SortMergeJoin [partition#" in _plan(found)
     assert sorted((r["batch_id"], r["messages"], r["avg_lag_s"]) for r in found.collect()) == [(1, 4, 0.0), (2, 6, None), (3, 0, None)]
+
+
+def test_rows_are_not_dealt_out_by_cluster(spark):
+    assigned = spark.range(6).selectExpr("id", "cast(if(id = 5, null, id % 2) as int) AS cluster")
+    centers = spark.createDataFrame([(0, [0.0]), (1, [1.0])], "cluster int, center array<double>")
+    found = attach_centroids(assigned, centers)
+    assert "hashpartitioning(cluster" not in _plan(found)
+    assert sorted((r["id"], r["center"]) for r in found.collect()) == [(i, None if i == 5 else [float(i % 2)]) for i in range(6)]
