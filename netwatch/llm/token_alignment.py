@@ -48,6 +48,7 @@ from netwatch.llm.piece_encoding import SPACE, ship_file
 from netwatch.session import run_dir
 
 BLOCK = 3_000_000  # characters of text in a block; a task needs about 60 bytes for each
+BLOCKS_TOGETHER = 8  # blocks in one file, about 5 MB each; writers and readers hold a hundred rows at once if a file has them
 KEPT_SEGMENTS = 300_000  # aligned segments kept for reuse in one worker, about 250 bytes each
 TOGETHER = 4096  # segments encoded together
 
@@ -271,7 +272,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, block_size: i
     files = ship_file(spark, byte_path), ship_file(spark, piece_path)
     work = run_dir(spark, "token-links")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-    rows.mapInArrow(_encode(*files, block_size), BLOCKS).write.parquet(work)
+    rows.mapInArrow(_encode(*files, block_size), BLOCKS).write.option("maxRecordsPerFile", BLOCKS_TOGETHER).parquet(work)
     blocks, pairs = (spark.read.schema(BLOCKS).parquet(work) for _ in range(2))
 
     held = (pairs.select("block", F.posexplode(F.arrays_zip("pairs", "uses")).alias("place", "held"))

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer, decoders
@@ -86,3 +87,11 @@ def test_rows_without_id_or_text(spark, paths):
     assert token_alignment.align_tokens(spark.createDataFrame([], SCHEMA), *paths).count() == 0
     nothing = token_alignment.align_tokens(spark.createDataFrame([(1, None, "", 0)], SCHEMA), *paths).collect()
     assert [tuple(r) for r in nothing] == [(1, 0, 0, 0, 0, 0, 0, "")]
+
+
+def test_files_hold_few_blocks(spark, paths, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_alignment, "run_dir", lambda *_: f"{tmp_path}/blocks")
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    assert token_alignment.align_tokens(docs, *paths, block_size=1).count() == 2500
+    rows = [pq.read_metadata(f).num_rows for f in (tmp_path / "blocks").glob("*.parquet")]
+    assert max(rows) == token_alignment.BLOCKS_TOGETHER < sum(rows)
