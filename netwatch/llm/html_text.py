@@ -8,15 +8,19 @@
    wrapped around the whole page: it is read after all if it holds an article or
    main element, the page has none outside such parts, and has more text that way.
    Comments, adverts and teasers are never read, though each may be an article element.
-2. In other pages repetition has to tell.  Their words form one token stream per
-   host.  All suffixes, each as deep as the shortest substring that counts as
-   long, are brought together with their equals.  Blocks whose words all lie
-   under suffixes that more than half of the host's texts have are boilerplate.
+2. Repetition finds what the markup does not name, on every page.  The texts of a
+   host are dealt into parts by their content, and each part gets a suffix array
+   over its word stream.  A passage is common if more than half of the texts have
+   it in more than half of the host's parts.  Blocks whose words all lie in common
+   passages are boilerplate.
+
+The markup has already vouched for the blocks of an article, and articles of one
+host quote each other, so there a passage is common only if nine tenths of ten or
+more texts have it.  Articles and other pages are compared among themselves.
 
 Phrases and quotations that a few pages share therefore stay.  Pages with the
 same text count as one, and a page that would keep less than a tenth of its
-words keeps all of them: it is a copy of others with small changes.  Articles
-take no part in the second step.
+words keeps all of them: it is a copy of others with small changes.
 
 Null, empty and text-free pages give an empty text.  Pages without a host share
 the empty host.  An
@@ -26,6 +30,7 @@ empty table gives an empty result; other columns of the input are ignored.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -37,7 +42,9 @@ from pyspark.sql import functions as F
 
 from netwatch.session import run_dir
 
-LONG = 8  # words from which a repeated substring counts as long
+LONG = 8  # words from which a repeated substring counts as long; a power of two
+SITE = ["host", "has_article"]  # pages that are compared with each other
+PART_CHARS, PART_TEXTS = 2_000_000, 32  # a host has one part for so many characters, but none for fewer texts
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -143,37 +150,83 @@ def _read(html: str, wrappers: set[int]) -> tuple[bool, bool, list[str]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read the pages; their texts are compressed, since they are stored and then sent to the other texts of the host."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             found = [read_blocks(html or "") for html in part.column(2).to_pylist()]
+            texts = ["\n".join(f[1]) for f in found]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array([f[0] for f in found]), pa.array(["\n".join(f[1]) for f in found])],
-                names=["page_id", "url", "has_article", "text"])
+                [part.column(0), part.column(1), pa.array([f[0] for f in found]), pa.array(map(len, texts), pa.int64()),
+                 pa.array([zlib.compress(t.encode()) for t in texts], pa.binary())],
+                names=["page_id", "url", "has_article", "n_chars", "packed"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every suffix of a text's word stream, ``LONG`` words deep, as word hashes, and whether it is the first of its kind."""
-    for batch in batches:
-        for host, digest, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = np.array([xxhash.xxh64_intdigest(w) for w in text.split()], dtype=np.uint64)
-            if len(words) >= LONG:
-                deep = np.lib.stride_tricks.sliding_window_view(words, LONG)
-                suffixes = [row.tobytes() for row in deep]
-                firsts = {suffix: i for i, suffix in reversed(list(enumerate(suffixes)))}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([host] * len(deep)), pa.array([digest] * len(deep), pa.binary()), pa.array(range(len(deep)), pa.int64()),
-                     pa.array([firsts[suffix] == i for i, suffix in enumerate(suffixes)]), pa.array(suffixes, pa.binary())],
-                    names=["host", "digest", "at", "is_first", "suffix"])
-
-
-def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the blocks that lie wholly under repeated suffixes out of each text, unless hardly anything would stay."""
+def _word_hashes(text: str) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(w) for w in text.split()], dtype=np.uint64)
+
+
+def _passages(words: np.ndarray) -> np.ndarray:
+    """One number for each run of ``LONG`` words, by the place where it starts."""
+    size = max(0, len(words) - LONG + 1)
+    found = np.zeros(size, dtype=np.uint64)
+    for i in range(LONG if size else 0):
+        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i:i + size]
+    return found.view(np.int64)
+
+
+def suffix_array(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the suffixes of a word stream start, in sorted order, and which share ``LONG`` words or more with the one before.
+
+    Suffixes are ranked by their first word, then by twice as many words each time, until no two are equal.
+    """
+    rank, depth = np.unique(words, return_inverse=True)[1], 1
+    while depth <= LONG or rank.max(initial=0) + 1 < len(rank):
+        if depth == LONG:
+            begins = rank
+        rest = np.zeros_like(rank)
+        rest[:-depth] = rank[depth:] + 1
+        rank = np.unique(rank * (len(rank) + 1) + rest, return_inverse=True)[1]
+        depth *= 2
+    order = np.argsort(rank)
+    return order, np.diff(begins[order], prepend=-1) == 0
+
+
+def common_passages(texts: list[str], share: float) -> np.ndarray:
+    """The passages of ``LONG`` words that more than ``share`` of the texts have, and at least two."""
+    streams = [_word_hashes(text) for text in texts]
+    # A word of its own ends each text, so that no repeat reaches into the next one.
+    words = np.concatenate([np.append(s, np.uint64(i)) for i, s in enumerate(streams)])
+    owner = np.repeat(np.arange(len(texts)), [len(s) + 1 for s in streams])
+    order, repeats = suffix_array(words)
+    group = np.cumsum(~repeats) - 1  # suffixes that begin with the same passage
+    n_texts = np.bincount(np.unique(group * len(texts) + owner[order]) // len(texts))
+    firsts = order[~repeats][(n_texts > share * len(texts)) & (n_texts > 1)]
+    return _passages(words)[firsts]
+
+
+def _common_in_part(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The common passages of one part of a host, after a null that stands for the part itself."""
+    host, has_article, _ = (k.as_py() for k in key)
+    packed = dict.fromkeys(text for batch in batches for text in batch.column("packed").to_pylist())
+    texts = [zlib.decompress(text).decode() for text in packed]
+    few = len(texts) < (10 if has_article else 2)
+    found = [None] if few else [None, *common_passages(texts, 0.9 if has_article else 0.5).tolist()]
+    yield pa.RecordBatch.from_arrays([pa.array([host] * len(found), pa.string()), pa.array([has_article] * len(found), pa.bool_()),
+                                      pa.array(found, pa.int64())], names=[*SITE, "passage"])
+
+
+def _without_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the blocks that lie wholly in common passages out of each text, unless hardly anything would stay."""
     for batch in batches:
-        pages, urls, texts, starts = (c.to_pylist() for c in batch.columns)
+        pages, urls, packed, common = (batch.column(c) for c in ("page_id", "url", "packed", "passages"))
         kept = []
-        for text, places in zip(texts, starts, strict=True):
-            covered = {i for place in places or () for i in range(place, place + LONG)}
+        for text, passages in zip((zlib.decompress(t).decode() for t in packed.to_pylist()), common, strict=True):
+            if not passages.is_valid:
+                kept.append(text)
+                continue
+            starts = np.flatnonzero(np.isin(_passages(_word_hashes(text)), passages.values.to_numpy()))
+            covered = {i for start in starts.tolist() for i in range(start, start + LONG)}
             blocks, at, left = [], 0, 0
             for block in text.split("\n") if text else []:
                 size = len(block.split())
@@ -182,26 +235,34 @@ def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     left += size
                 at += size
             kept.append("\n".join(blocks) if 10 * left >= at else text)
-        yield pa.RecordBatch.from_arrays([pa.array(pages, pa.int64()), pa.array(urls, pa.string()), pa.array(kept, pa.string())],
-                                         names=["page_id", "url", "text"])
+        yield pa.RecordBatch.from_arrays([pages, urls, pa.array(kept, pa.string())], names=["page_id", "url", "text"])
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows and read them back, so that joins know how few they are."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page; reads ``page_id``, ``url`` and ``html``."""
-    spark, work = pages.sparkSession, run_dir(pages.sparkSession, "pages")
+    work = run_dir(pages.sparkSession, "pages")
     rows = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"].cast("string").alias("url"), pages["html"])
-    rows.mapInArrow(_parse, "page_id long, url string, has_article boolean, text string").write.partitionBy("has_article").parquet(work)
-    parsed = spark.read.schema("page_id long, url string, text string, has_article boolean").parquet(work)
-
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*://([^/?#]*)", 1))
-    loose = parsed.where("not has_article").withColumns({"host": host, "digest": F.unhex(F.sha2("text", 256))})
-    texts = loose.where("text <> ''").select("host", "digest", "text").distinct()
-    suffixes = texts.mapInArrow(_suffixes, "host string, digest binary, at long, is_first boolean, suffix binary")
-    # One row for each suffix and task reaches the shuffle, however many pages share it.
-    repeated = (suffixes.where("is_first").groupBy("host", "suffix").agg(F.count("*").alias("n")).where("n > 1")
-                .join(texts.groupBy("host").agg(F.count("*").alias("n_texts")), "host").where("2 * n > n_texts").select("host", "suffix"))
-    covered = suffixes.join(repeated, ["host", "suffix"]).groupBy("host", "digest").agg(F.collect_set("at").alias("starts"))
-    cleaned = loose.join(covered, ["host", "digest"], "left").select("page_id", "url", "text", "starts").mapInArrow(
-        _uncovered, "page_id long, url string, text string")
-    found = parsed.where("has_article").select("page_id", "url", "text").unionByName(cleaned)
+    parsed = _stored(rows.mapInArrow(_parse, "page_id long, url string, has_article boolean, n_chars long, packed binary")
+                     .withColumns({"host": host, "digest": F.xxhash64("packed")}), f"{work}/parsed")
+
+    texts = parsed.where("n_chars > 0")
+    parts = F.greatest(F.lit(1), F.least(F.sum("n_chars") / PART_CHARS, F.count("*") / PART_TEXTS).cast("long"))
+    sizes = _stored(texts.select(*SITE, "digest", "n_chars").distinct().groupBy(*SITE).agg(parts.alias("parts")), f"{work}/sizes")
+    dealt = texts.join(sizes, SITE).select(*SITE, F.pmod("digest", "parts").alias("part"), "packed")
+    votes = (dealt.groupBy(*SITE, "part").applyInArrow(_common_in_part, "host string, has_article boolean, passage long")
+             .groupBy(*SITE, "passage").agg(F.count("*").alias("n")))
+    votes = _stored(votes, f"{work}/votes")
+    n_parts = votes.where("passage is null").select(*SITE, F.col("n").alias("n_parts"))
+    common = _stored(votes.where("passage is not null").join(n_parts, SITE).where("2 * n > n_parts")
+                     .groupBy(*SITE).agg(F.collect_list("passage").alias("passages")), f"{work}/common")
+
+    found = parsed.join(common, SITE, "left").select("page_id", "url", "packed", "passages").mapInArrow(
+        _without_common, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))

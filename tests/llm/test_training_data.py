@@ -363,6 +363,27 @@ def test_text_that_few_pages_share_stays(spark):
     assert got == {i: b.replace("</p><p>", "\n") for i, b in enumerate(bodies)} | {10 + i: f"{story}\n{i}" for i in range(2)}
 
 
+def test_suffix_array_sorts_whole_suffixes():
+    for words in ([3], [1, 1], [2, 1] * 40, np.random.default_rng(5).integers(0, 2, 300).tolist()):
+        order, repeats = html_text.suffix_array(np.array(words, dtype=np.uint64))
+        want = sorted(range(len(words)), key=lambda i: words[i:])
+        heads = [words[i:i + html_text.LONG] for i in want]
+        assert order.tolist() == want
+        assert repeats.tolist() == [False, *(a == b for a, b in zip(heads, heads[1:]))]
+
+
+def test_what_all_articles_of_a_host_repeat_goes(spark, monkeypatch):
+    """An unmarked call to sign up in every article goes, a line of two thirds of them stays, in one part and in several."""
+    call, line = "write to us and get all our new stories once a week", "a line that many but not all of the articles quote"
+    own = {i: " ".join(f"own{i}x{k}" for k in range(30)) + (f"\n{line}" if i % 3 else "") for i in range(120)}
+    html = [(i, f"http://a.example/{i}", "<article><p>" + f"{t}\n{call}".replace("\n", "</p><p>") + "</p></article>") for i, t in own.items()]
+    table = spark.createDataFrame(html + html[:3], "page_id long, url string, html string")
+    for chars in (html_text.PART_CHARS, 10_000):
+        monkeypatch.setattr(html_text, "PART_CHARS", chars)
+        got = [(r["page_id"], r["text"]) for r in html_text.extract_main_text(table).collect()]
+        assert sorted(got) == sorted([*own.items(), *list(own.items())[:3]])
+
+
 @pytest.mark.parametrize("html, want", [
     ('<div class="content-sidebar-wrap"><p>text</p></div>', (False, ["text"])),
     ('<div class="has-sidebar"><article>text</article></div>', (True, ["text"])),
