@@ -34,8 +34,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +51,8 @@ from netwatch.session import run_dir
 
 BLOCK = 3_000_000  # characters of text in a block; a task needs about 60 bytes for each
 BLOCKS_TOGETHER = 8  # blocks in one file, about 5 MB each; writers and readers hold a hundred rows at once if a file has them
-KEPT_SEGMENTS = 300_000  # aligned segments kept for reuse in one worker, about 250 bytes each
-TOGETHER = 4096  # segments encoded together
+KEPT_SEGMENTS = 600_000  # aligned segments kept for reuse in one worker, about 250 bytes each
+TOGETHER = 1024  # segments encoded together
 
 SEGMENT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S+)*(?:[^\S \n]\s*\Z)?|\s+\Z")
 PIECE_BITS = 32  # a link is a token id and, in its lower bits, a piece id
@@ -91,7 +93,7 @@ def _numbers(many: int) -> list[str]:
 
 
 class SegmentAligner:
-    """Aligned segments, numbered in the order in which they were first seen."""
+    """Aligned segments, numbered in the order in which they were first seen; ``aligned`` has the order of their links."""
 
     def __init__(self, byte_path: str, piece_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -112,19 +114,22 @@ class SegmentAligner:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places: defaultdict[str, int] = defaultdict(count().__next__)  # a new segment gets the next number when it is looked up
         self.lost: set[int] = set()  # segments that a vocabulary cannot give back
-        self.links, self.ends, self.counts = array("q"), array("b"), array("q")
+        self.aligned, self.links, self.ends, self.counts = array("q"), array("q"), array("b"), array("q")
 
-    def learn(self, segments: Iterable[str]) -> None:
-        """Align the segments that are new: many together, those that end in white space alone."""
-        fresh = [s for s in dict.fromkeys(segments) if s not in self.places]
+    def number(self, cut: Iterable[list[str]]) -> list[np.ndarray]:
+        """The numbers of segments. New ones are aligned: many together, those that end in white space alone."""
+        known = len(self.places)
+        found = [np.fromiter(map(self.places.__getitem__, segments), np.int32, len(segments)) for segments in cut]
+        fresh = list(islice(self.places, known, None))
         together = [s for s in fresh if not s[-1].isspace()]
         for at in range(0, len(together), TOGETHER):
             self.align(together[at:at + TOGETHER])
         for segment in fresh:
             if segment[-1].isspace():
                 self.align([segment])
+        return found
 
     def align(self, segments: list[str]) -> None:
         """Encode segments as one text and store the links of each."""
@@ -139,7 +144,7 @@ class SegmentAligner:
                 if len(segments) > 1:
                     self.align(part)
                 else:
-                    self.lost.add(len(self.places))
+                    self.lost.add(self.places[part[0]])
                     self.store(part, np.zeros(0, np.int64), np.zeros(0, np.int8), np.zeros(1, np.int64))
             return
         spans = np.array([end for _, end in by_bytes.offsets])
@@ -151,28 +156,28 @@ class SegmentAligner:
             borders = np.cumsum(sizes) + 2
         a_ends = byte_ends(spans, self.sizes[0][a])
         b_ends = byte_ends(np.array([p.end for p in by_pieces]) + 1, self.sizes[1][b])
-        every = np.union1d(a_ends, b_ends)  # between two of these lie the bytes of one link
-        at_a, at_b = np.searchsorted(a_ends, every), np.searchsorted(b_ends, every)
-        ends = TOKEN_ENDS * (a_ends[at_a] == every) + PIECE_ENDS * (b_ends[at_b] == every)
+        marks = np.zeros(len(raw) + 1, np.int8)
+        marks[a_ends] = TOKEN_ENDS
+        marks[b_ends] |= PIECE_ENDS
+        every = np.flatnonzero(marks)  # between two of these lie the bytes of one link
+        ends = marks[every]
+        at_a, at_b = (np.cumsum(ended) - ended for ended in (ends & TOKEN_ENDS, (ends & PIECE_ENDS) >> 1))
         until = np.searchsorted(every, np.append(2, borders), side="right")
-        self.store(segments, (a[at_a].astype(np.int64) << PIECE_BITS | b[at_b])[until[0]:], ends[until[0]:].astype(np.int8), np.diff(until))
+        self.store(segments, (a[at_a].astype(np.int64) << PIECE_BITS | b[at_b])[until[0]:], ends[until[0]:], np.diff(until))
 
     def store(self, segments: list[str], links: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> None:
-        self.places.update(zip(segments, range(len(self.places), len(self.places) + len(segments)), strict=True))
+        self.aligned.extend(map(self.places.__getitem__, segments))
         self.links.frombytes(links.tobytes())
         self.ends.frombytes(ends.tobytes())
         self.counts.frombytes(counts.astype(np.int64).tobytes())
 
     def read(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's segments; none if it cannot be given back."""
-        cut = [segments_of(t) for t in texts]
-        self.learn(s for segments in cut for s in segments)
-        found = [np.fromiter(map(self.places.__getitem__, segments), np.int32, len(segments)) for segments in cut]
+        found = self.number(map(segments_of, texts))
         for k, places in enumerate(found if self.lost else []):
             if not self.lost.isdisjoint(places.tolist()):  # the whole text decides
-                whole = f" {texts[k]}"
-                self.learn([whole])
-                found[k] = np.array([] if self.places[whole] in self.lost else [self.places[whole]], np.int32)
+                whole = self.number([[f" {texts[k]}"]])[0]
+                found[k] = whole[:0] if int(whole[0]) in self.lost else whole
         return found
 
 
@@ -202,9 +207,9 @@ def _block(number: int, ids: list[int | None], found: list[np.ndarray], aligner:
     distinct, segments, uses = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
     often = np.argsort(-uses, kind="stable")  # small numbers for frequent segments
     distinct, uses, segments = distinct[often], uses[often], np.argsort(often)[segments]
-    every = np.frombuffer(aligner.counts, np.int64) if aligner.counts else np.zeros(0, np.int64)
-    counts = every[distinct]
-    at = np.repeat((np.cumsum(every) - every)[distinct] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    every, order = np.array(aligner.counts, np.int64), np.argsort(np.array(aligner.aligned, np.int64))
+    counts = every[order][distinct]
+    at = np.repeat((np.cumsum(every) - every)[order][distinct] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     pairs, links = np.unique(np.array(aligner.links, np.int64)[at], return_inverse=True)
     linked = np.zeros(len(pairs), dtype=np.int64)
     np.add.at(linked, links, np.repeat(uses, counts))
@@ -240,6 +245,7 @@ def _encode(byte_file: str, piece_file: str, block_size: int):
 
 def _add_up(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """Documents of one block, with the corpus-wide counts of their links added up."""
+    segment_aligner.cache_clear()  # this worker has aligned its share; the memory serves the blocks now
     row = blocks.to_pylist()[0]
     doc_sizes, segments, counts, links = (unpack_numbers(row[c]) for c in ("doc_sizes", "segments", "counts", "links"))
     ends = np.frombuffer(row["ends"], np.int8)

@@ -95,3 +95,13 @@ def test_files_hold_few_blocks(spark, paths, tmp_path, monkeypatch):
     assert token_alignment.align_tokens(docs, *paths, block_size=1).count() == 2500
     rows = [pq.read_metadata(f).num_rows for f in (tmp_path / "blocks").glob("*.parquet")]
     assert max(rows) == token_alignment.BLOCKS_TOGETHER < sum(rows)
+
+
+def test_known_segments_are_not_aligned_again(paths):
+    aligner = token_alignment.SegmentAligner(*paths)
+    texts = [f"word{i} and tail{i}" + " \n" * (i % 2) for i in range(1500)]
+    first = [numbers.tolist() for numbers in aligner.read(texts)]
+    asked = []
+    aligner.align = asked.append
+    assert [numbers.tolist() for numbers in aligner.read(texts[::-1])] == first[::-1] and not asked
+    assert sorted(aligner.aligned) == list(range(len(aligner.places))) == list(range(max(map(max, first)) + 1))
