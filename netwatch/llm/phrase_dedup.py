@@ -167,24 +167,28 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every window of each passage as a passage of its own."""
-    for batch in batches:
-        for doc, version, at, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words = passage.split(b" ")
-            for i in range(0, len(words) - WINDOW + 1, 10_000):
-                windows = [b" ".join(words[k:k + WINDOW]) for k in range(i, min(i + 10_000, len(words) - WINDOW + 1))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * len(windows), pa.int64()), pa.array([version] * len(windows), pa.int64()), pa.array(range(at + i, at + i + len(windows)), pa.int64()),
-                     pa.array(windows, pa.binary())], names=["doc_id", "version", "at", "passage"])
+    def rows() -> Iterator[tuple[int, int, int, bytes]]:
+        for batch in batches:
+            for doc, version, at, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = passage.split(b" ")
+                for i in range(len(words) - WINDOW + 1):
+                    yield doc, version, at + i, b" ".join(words[i:i + WINDOW])
+
+    windows = rows()
+    while some := list(islice(windows, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), (*[pa.int64()] * 3, pa.binary()), strict=True)],
+                                         names=["doc_id", "version", "at", "passage"])
 
 
-DISTINCT = "shard long, passage binary, low long, high long"
+DISTINCT = "passage binary, low long, high long"
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Equal passages of one task joined, with their smallest and largest document."""
+    """Rows of one task that are equal but for their document joined, with their smallest and largest document."""
     def flush() -> Iterator[pa.RecordBatch]:
-        joined = pa.Table.from_batches(held).group_by(["shard", "passage"]).aggregate([("doc_id", "min"), ("doc_id", "max")])
-        yield from joined.select(["shard", "passage", "doc_id_min", "doc_id_max"]).rename_columns(["shard", "passage", "low", "high"]).to_batches(10_000)
+        by = [c for c in held[0].schema.names if c != "doc_id"]
+        joined = pa.Table.from_batches(held).group_by(by).aggregate([("doc_id", "min"), ("doc_id", "max")])
+        yield from joined.select([*by, "doc_id_min", "doc_id_max"]).rename_columns([*by, "low", "high"]).to_batches(10_000)
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -196,6 +200,11 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from flush()
 
 
+def _combine_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal windows of one task joined; parted and joined in one step, since each step holds a Python worker for every task."""
+    return _combine(part.select(["passage", "doc_id"]) for part in _part(batches))
+
+
 def locate(passages: Sequence[bytes], lows: Sequence[int], highs: Sequence[int]) -> list[np.ndarray]:
     """First document of every window of each passage; ``NOWHERE`` where a window occurs in one document only.
 
@@ -289,14 +298,17 @@ def remove_repeated_passages(docs: DataFrame, busy: int = BUSY, carry: Sequence[
     crowded = passages.groupBy("anchor").agg(F.sum("n_words").alias("n")).where(F.col("n") > busy).select("anchor")
     crowded.write.parquet(f"{work}/crowded")  # written, so that Spark knows its size before it plans the joins
     crowded = spark.read.parquet(f"{work}/crowded")
-    pieces = passages.select("doc_id", "version", "at", F.col("anchor").alias("shard"), "passage")
+    pieces, parted = passages.select("doc_id", "version", "at", F.col("anchor").alias("shard"), "passage"), None
     if not crowded.isEmpty():
-        windows = (passages.join(crowded, "anchor", "left_semi").select("doc_id", "version", "at", "passage")
-                   .mapInArrow(_part, "doc_id long, version long, at long, passage binary"))
-        pieces = (pieces.join(crowded, pieces["shard"] == crowded["anchor"], "left_anti")
-                  .unionByName(windows.withColumn("shard", F.xxhash64("passage"))))
-
-    distinct = pieces.select("shard", "passage", "doc_id").mapInArrow(_combine, DISTINCT)
+        parted = passages.join(crowded, "anchor", "left_semi").select("doc_id", "version", "at", "passage")
+        pieces = pieces.join(crowded, pieces["shard"] == crowded["anchor"], "left_anti")
+
+    distinct = pieces.select("shard", "passage", "doc_id").mapInArrow(_combine, f"shard long, {DISTINCT}")
+    if parted is not None:
+        shard = F.xxhash64("passage")
+        distinct = distinct.unionByName(parted.mapInArrow(_combine_windows, DISTINCT).withColumn("shard", shard))
+        windows = parted.mapInArrow(_part, "doc_id long, version long, at long, passage binary")
+        pieces = pieces.unionByName(windows.withColumn("shard", shard))
     firsts = distinct.repartition(buckets, "shard").sortWithinPartitions("shard").mapInArrow(
         _locate, "passage binary, firsts binary, earliest long")
     key = F.xxhash64("passage").alias("key"), F.xxhash64("passage", F.lit(1)).alias("check")

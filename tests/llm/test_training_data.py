@@ -184,6 +184,22 @@ def test_negative_ids_come_first(spark):
     assert {r["doc_id"]: r["n_removed"] for r in got} == {3: 20, -2: 0, -1: 20}
 
 
+def python_steps(node) -> tuple[int, int]:
+    """Most Python steps that one task of a plan runs at once, and those of the stage that ends in this node."""
+    name = node.nodeName()
+    children = [node.initialPlan()] if name == "AdaptiveSparkPlan" else [node.children().apply(i) for i in range(node.children().size())]
+    below = [python_steps(child) for child in children]
+    here = max((b[1] for b in below), default=0) + (name == "MapInArrow")
+    return max([here, *(b[0] for b in below)]), 0 if "Exchange" in name else here
+
+
+def test_repeated_passages_hold_one_python_worker_for_a_task(docs):
+    """With a second step in one stage, every executor keeps twice the workers, with all they have loaded."""
+    for how in ({}, {"busy": 50}):
+        plan = phrase_dedup.remove_repeated_passages(docs, **how)._jdf.queryExecution().executedPlan()
+        assert python_steps(plan)[0] == 1
+
+
 def test_repeated_passages_window_by_window(docs):
     whole, parted = (phrase_dedup.remove_repeated_passages(docs, **how).collect() for how in ({}, {"busy": 50}))
     assert sorted(whole) == sorted(parted)
